@@ -52,18 +52,22 @@ def order_columns(order_col: str, tiebreak: Sequence[str], descending: bool = Fa
 
 def blocked_window(df: DataFrame, keys: Sequence[str], order_col: str, tiebreak: Sequence[str],
                    lookback: int, compute: Callable[[DataFrame, WindowSpec], DataFrame],
-                   block_days: int = DEFAULT_BLOCK_DAYS) -> DataFrame:
+                   block_days: int = DEFAULT_BLOCK_DAYS, block: Column | None = None) -> DataFrame:
     """Apply ``compute`` as if over ``Window.partitionBy(keys).orderBy(order)``.
 
     ``compute(frame, w)`` adds columns using window functions over ``w`` that
     read at most ``lookback`` preceding rows (``lag(c, k)`` with k <=
-    lookback, frames ``rowsBetween(-lookback, 0)``). ``order_col`` is a date.
+    lookback, frames ``rowsBetween(-lookback, 0)``). By default ``order_col``
+    is a date and blocks span ``block_days`` days; ``block`` may instead give
+    any long-valued block id that never decreases along the order.
     Rows keep their columns; helper columns are dropped.
     """
     keys = list(keys)
     cols = df.columns
-    day = F.unix_date(F.col(order_col))
-    block = F.coalesce(F.floor(day / F.lit(block_days)).cast("long"), F.lit(NULL_BLOCK))
+    if block is None:
+        day = F.unix_date(F.col(order_col))
+        block = F.floor(day / F.lit(block_days)).cast("long")
+    block = F.coalesce(block.cast("long"), F.lit(NULL_BLOCK))
     d = df.withColumn(BLOCK, block)
     parts = keys + [BLOCK]
     w = Window.partitionBy(*parts).orderBy(*order_columns(order_col, tiebreak))
