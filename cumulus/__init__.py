@@ -15,4 +15,22 @@ Every operator takes column names as arguments; only ``schemas`` and the
 ``plans`` modules know the epidemic counters used by the worked example.
 """
 
+import sys
+
 __version__ = "0.1.0"
+
+
+def _ship_code_with_udfs() -> None:
+    """Pickle this package's functions by value inside Python UDFs.
+
+    The pandas UDFs and grouped-map functions then carry their code to the
+    executors, which need not have the package installed.
+    """
+    try:
+        from pyspark import cloudpickle
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except (ImportError, AttributeError, ValueError):
+        pass
+
+
+_ship_code_with_udfs()
