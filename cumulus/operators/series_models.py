@@ -63,13 +63,15 @@ CANDIDATES = {
 
 
 def forecast_series(days: np.ndarray, values: np.ndarray, horizons: np.ndarray,
-                    backtests: int = 3, step: int = 7) -> np.ndarray:
+                    backtests: int = 4, step: int = 7, switch_ratio: float = 0.4) -> np.ndarray:
     """Forecast ``values`` (one per row, day numbers ``days``) at ``horizons`` days ahead.
 
-    The predictor is chosen by rolling-origin backtests on the series itself:
-    each candidate forecasts the ``step`` rows after several earlier cut-off
-    points, and the one with the lowest mean absolute error is refitted on
-    the whole series. Forecasts are clipped at zero.
+    The default predictor is the mean of the last seven rows. Rolling-origin
+    backtests on the series itself score every candidate on the ``step``
+    rows after several earlier cut-off points; another candidate replaces
+    the default only when its mean absolute error is below ``switch_ratio``
+    times the default's, since on noisy series frequent switching costs
+    more than it gains. Forecasts are clipped at zero.
     """
     y = np.asarray(values, dtype=float)
     d = np.asarray(days, dtype=float)
@@ -86,6 +88,10 @@ def forecast_series(days: np.ndarray, values: np.ndarray, horizons: np.ndarray,
         for name, f in CANDIDATES.items():
             pred = np.clip(f(hist, h), 0.0, None)
             errors[name].extend(np.abs(pred[ok] - fut[ok]).tolist())
-    scored = {n: np.mean(e) for n, e in errors.items() if e}
-    best = min(scored, key=scored.get) if scored else "mean7"
+    scored = {n: float(np.mean(e)) for n, e in errors.items() if e}
+    best = "mean7"
+    if scored:
+        challenger = min(scored, key=scored.get)
+        if scored[challenger] < switch_ratio * scored["mean7"]:
+            best = challenger
     return np.clip(CANDIDATES[best](y, np.asarray(horizons, dtype=float)), 0.0, None)

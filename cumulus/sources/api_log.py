@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cumulus.functions import utc_date
+from cumulus.operators import keep_rows
 from cumulus.operators.quality import missing_keys
 from cumulus.operators.windows import latest_per_key
 from cumulus.schemas import FIELD_TO_COLUMN, MEASURE_FIELDS, RAW_COLUMNS, RAW_DECIMAL, REQUIRED_FIELDS
@@ -106,7 +107,7 @@ def candidates(validated: DataFrame, parsed: DataFrame) -> DataFrame:
     came after midnight; the area name is the body's, exactly as given.
     """
     acc = validated.where("accepted").select("run_id", "snapshot_date", "started_at")
-    ok = parsed.where("valid").select("run_id", "response_id", "requested_at", "p")
+    ok = keep_rows(parsed.select("run_id", "response_id", "requested_at", "p", "valid"), "valid")
     joined = ok.join(acc, "run_id", "inner")
     return joined.select(
         "snapshot_date", F.col("p.country").alias("country"),

@@ -73,12 +73,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def version_verdicts(parsed: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per version: failing lines, first failing line, validity."""
     versions = lines.select("file_name", "landed_at").distinct()
-    bad = parsed.where(~F.col("ok")).groupBy("file_name", "landed_at").agg(
-        F.count(F.lit(1)).alias("bad_lines"), F.min("line_no").alias("first_bad_line"))
-    v = versions.join(bad, ["file_name", "landed_at"], "left")
-    return v.select("file_name", "landed_at",
-                    F.coalesce(F.col("bad_lines"), F.lit(0)).cast("long").alias("bad_lines"),
-                    "first_bad_line", F.col("bad_lines").isNull().alias("valid"))
+    # Conditional aggregates rather than a filter on ``ok``, so the parse runs once per line.
+    verdicts = parsed.groupBy("file_name", "landed_at").agg(
+        F.count(F.when(~F.col("ok"), 1)).alias("bad_lines"),
+        F.min(F.when(~F.col("ok"), F.col("line_no"))).alias("first_bad_line"))
+    v = versions.join(verdicts, ["file_name", "landed_at"], "left")
+    bad_lines = F.coalesce(F.col("bad_lines"), F.lit(0)).cast("long")
+    return v.select("file_name", "landed_at", bad_lines.alias("bad_lines"),
+                    "first_bad_line", (bad_lines == 0).alias("valid"))
 
 
 def latest_valid_versions(verdicts: DataFrame) -> DataFrame:
