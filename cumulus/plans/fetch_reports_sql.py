@@ -126,3 +126,7 @@ SELECT snapshot_date, country, run_id, requested_at, CAST(round(cases, 0) AS BIG
   CAST(round(cases, 0) AS BIGINT) - lag(CAST(round(cases, 0) AS BIGINT)) OVER (
     PARTITION BY snapshot_date, country ORDER BY requested_at, run_id, response_id) AS new_since_previous
 FROM kept"""
+
+DAILY_SNAPSHOT_LOAD_SQL = f"""WITH {PARSED_CTE},
+extracted AS ({API_SNAPSHOT_EXTRACT_SQL[len("WITH " + PARSED_CTE):]})
+SELECT snapshot_date, count(*) AS rows_loaded FROM extracted GROUP BY snapshot_date"""
