@@ -18,8 +18,9 @@ from cumulus.schemas import RAW_COLUMNS, RAW_DECIMAL
 from cumulus.sources.tables import read_table
 
 # One CSV field: a double-quoted field with "" escapes, or an unquoted field
-# without commas or quotes.
-FIELD = '"(?:[^"]|"")*"|[^,"]*'
+# without commas or quotes. Possessive quantifiers keep the regex engine from
+# recursing once per character on long fields.
+FIELD = '"(?:[^"]++|"")*+"|[^,"]*+'
 FIELD_COUNT = len(RAW_COLUMNS)
 WHOLE_LINE = f"^(?:{FIELD})(?:,(?:{FIELD})){{{FIELD_COUNT - 1}}}$"
 EACH_FIELD = f"(?:^|,)({FIELD})"
