@@ -15,16 +15,14 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cumulus.functions import (
-    exact, is_whole, iso_week_start, mean_of, round_to_long, safe_ratio,
-)
+from cumulus.functions import is_whole, iso_week_start, mean_of, round_to_long
 from cumulus.operators.ranking import rank_desc
 from cumulus.operators.text import normal_key
 from cumulus.operators.windows import blocked_window, latest_per_key, previous_values
 from cumulus.plans import models
 from cumulus.plans.models import FACT_TIEBREAK
 from cumulus.plans.warehouse import raw_history, stg_covid_countries
-from cumulus.schemas import COUNT_COLUMNS, INT_COUNTS, LONG_COUNTS, RAW_COLUMNS
+from cumulus.schemas import COUNT_COLUMNS, INT_COUNTS, RAW_COLUMNS
 
 LONG_MIN, LONG_MAX = -(2 ** 63), 2 ** 63 - 1
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1

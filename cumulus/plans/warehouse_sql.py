@@ -9,16 +9,6 @@ integers: ``round(a / b, 4)`` half away from zero is
 from __future__ import annotations
 
 
-def ratio(a: str, b: str, places: int = 4, out: str = "DECIMAL(24,4)") -> str:
-    """Exact quotient rounded half away from zero, NULL on a zero divisor."""
-    scale = 10 ** places
-    return (
-        f"(CASE WHEN ({b}) = 0 OR ({a}) IS NULL OR ({b}) IS NULL THEN NULL ELSE CAST("
-        f"CAST(sign({a}) * sign({b}) * ((abs(CAST({a} AS HUGEINT)) * {2 * scale} + abs(CAST({b} AS HUGEINT)))"
-        f" // (2 * abs(CAST({b} AS HUGEINT)))) AS DECIMAL(38,0)) / {scale}::DECIMAL(38,0) AS {out}) END)"
-    )
-
-
 def exact_ratio(a: str, b: str, places: int, out: str) -> str:
     """Quotient with exact decimal output (divides an exact integer by 10^places)."""
     scale = 10 ** places

@@ -10,11 +10,11 @@ file contributes the rows of its latest-landed valid version.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cumulus.functions import utc_date
-from cumulus.schemas import RAW_COLUMNS, RAW_DECIMAL
+from cumulus.schemas import RAW_COLUMNS
 from cumulus.sources.tables import read_table
 
 # One CSV field: a double-quoted field with "" escapes, or an unquoted field
@@ -110,7 +110,6 @@ def rejected_versions(spark: SparkSession, root: str) -> DataFrame:
 
 def late_versions(spark: SparkSession, root: str, min_days: int = 2) -> DataFrame:
     """Versions landing ``min_days`` or more days after the day in their file name."""
-    from pyspark.sql import Window
     versions = landed_lines(spark, root).select("file_name", "landed_at").distinct()
     versions = versions.withColumn("snapshot_date", F.to_date(F.regexp_extract("file_name", FILE_DATE, 1)))
     versions = versions.withColumns({
