@@ -3,11 +3,13 @@
 Jobs that materialise intermediate tables write them under the folder the
 cluster names in ``spark.checkpoint.dir``. That folder must be shared by all
 executors (HDFS, S3, a network mount); it is read from the session and only
-set here when the caller asks for a local session, as tests do.
+set here for a session that runs in one process, as tests do.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,16 +47,23 @@ def build_session(master: str | None = None, app_name: str = "cumulus",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide work folder named by ``spark.checkpoint.dir``."""
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
-    return d.rstrip("/")
+    """The work folder shared by all executors, set as the checkpoint folder too.
+
+    It is the one in ``spark.checkpoint.dir``. A session that runs in a single
+    process may go without: it gets a new temporary folder. On a cluster that
+    would be a folder only one machine sees, so there the setting is required.
+    """
+    context = spark.sparkContext
+    folder = context.getCheckpointDir()
+    if not folder:
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if not named and not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="cumulus-"))
+        folder = context.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared work folder for one job run."""
+    """A fresh folder name under the shared work folder for one job run."""
     return f"{shared_dir(spark)}/cumulus-{purpose}-{uuid.uuid4().hex[:12]}"
