@@ -9,8 +9,13 @@ and are emptied when they reach a fixed number of entries, which bounds memory.
 from __future__ import annotations
 
 import functools
+import gc
 import os
 import re
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import compress
+from operator import not_
 
 import numpy as np
 import regex
@@ -38,10 +43,37 @@ def _special_strings(tokenizer) -> list[bytes]:
     return [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
 
 
+@contextmanager
+def _without_cycle_search() -> Iterator[None]:
+    """Keeps Python from searching the caches for cycles, which they can't have, at every few new words."""
+    on = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if on:
+            gc.enable()
+
+
+def _look_up(cache: dict, texts: list[list[bytes] | None], learn: Callable[[list[bytes]], None]) -> list[list | None]:
+    """What ``cache`` has for each word of each text, after ``learn`` has added what it lacked."""
+    get = cache.get
+    found = [None if words is None else list(map(get, words)) for words in texts]
+    lacking = [k for k, values in enumerate(found) if values is not None and None in values]
+    new = set()
+    for k in lacking:
+        new.update(compress(texts[k], map(not_, found[k])))
+    if new:
+        learn(list(new))
+    for k in lacking:
+        found[k] = list(map(get, texts[k]))
+    return found
+
+
 class WordIds:
     """Token ids of texts under a lower-casing BPE whose last piece of a word carries ``</w>``."""
 
-    def __init__(self, path: str, max_entries: int = 500_000):
+    def __init__(self, path: str, max_entries: int = 900_000):
         self.tokenizer = load_tokenizer(path)
         self.special = _special_strings(self.tokenizer)
         self.max_entries = max_entries
@@ -90,12 +122,10 @@ class WordIds:
         split = [None if t and any(s in t for s in self.special) else (t or b"").split() for t in texts]
         if len(self.words) > self.max_entries:
             self.words.clear()
-        new = set().union(*(s for s in split if s)) - self.words.keys()
-        if new:
-            self._learn(list(new))
-        get = self.words.__getitem__
-        return [self._encode([t.decode()])[0].tobytes() if s is None else b"".join(map(get, s))
-                for t, s in zip(texts, split)]
+        with _without_cycle_search():
+            found = _look_up(self.words, split, self._learn)
+            return [self._encode([t.decode()])[0].tobytes() if ids is None else b"".join(ids)
+                    for t, ids in zip(texts, found)]
 
 
 class WordLengths:
@@ -129,12 +159,10 @@ class WordLengths:
         split = [None if t and self.needs_library(t) else spaced_words(t or b"") for t in texts]
         if len(self.lengths) > self.max_entries:
             self.lengths = dict(self.frequent)
-        new = set().union(*(s for s in split if s)) - self.lengths.keys()
-        if new:
-            self._learn(list(new))
-        get = self.lengths.__getitem__
-        return [len(self.tokenizer.encode(t.decode(), add_special_tokens=False)) if s is None else sum(map(get, s))
-                for t, s in zip(texts, split)]
+        with _without_cycle_search():
+            found = _look_up(self.lengths, split, self._learn)
+            return [len(self.tokenizer.encode(t.decode(), add_special_tokens=False)) if n is None else sum(n)
+                    for t, n in zip(texts, found)]
 
     def needs_library(self, text: bytes) -> bool:
         return any(s in text for s in self.special) or _WIDE_SPACE.search(text) is not None
