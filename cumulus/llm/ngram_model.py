@@ -145,10 +145,12 @@ def _mapped(name: str) -> tuple[int, int, int, str]:
     return row["first"], row["last"], row["size"], path
 
 
-def word_keys(text: bytes | None) -> list[int]:
+def word_keys(text: bytes | None) -> np.ndarray:
     """A 55-bit number for each word of a text, A-Z in lower case, and for its end."""
-    digest = xxhash.xxh3_64_intdigest
-    return [digest(w) >> 9 for w in (text or b"").lower().split()] + [digest(END) >> 9]
+    words = (text or b"").lower().split()
+    words.append(END)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
+    return (hashes >> np.uint64(9)).astype(np.int64)
 
 
 class Trie:
@@ -189,7 +191,7 @@ class Trie:
             node = found[0]
             if depth == 0:
                 self.ids = node
-                self.end = int(level.find(np.array(word_keys(b"")))[0][0])
+                self.end = int(level.find(word_keys(b""))[0][0])
             out.append(found)
         return out
 
@@ -209,7 +211,7 @@ def _texts(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.
             if size > 4_000_000 or at == len(texts):
                 words = [word_keys(t) for t in texts[first:at]]
                 begins = np.cumsum([0, *map(len, words)])[:-1]
-                yield batch.slice(first, at - first), np.array([k for w in words for k in w], dtype=np.int64), begins
+                yield batch.slice(first, at - first), np.concatenate(words), begins
                 first, size = at, 0
 
 

@@ -64,7 +64,7 @@ def model_end(model, spark, text):
     """log10 of the probability that ``text`` ends after its last word, from the same model."""
     levels, weights, tokens = model.levels, model.weights, model.tokens
     trie = ngram_model._trie(levels, weights)
-    keys = np.array(ngram_model.word_keys(text.encode()))
+    keys = ngram_model.word_keys(text.encode())
     begins = np.array([0])
     return float(np.log10(ngram_model._probabilities(trie, trie.walk(keys, begins), begins, tokens)[-1]))
 
