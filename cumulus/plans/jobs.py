@@ -1,7 +1,7 @@
 """Warehouse jobs that write: the daily load, the full refresh, incremental merges.
 
-Each job writes under a work folder on shared storage (``spark.checkpoint.dir``
-or, when unset, the SQL warehouse folder) and returns a lazy DataFrame over
+Each job writes under a work folder on shared storage (``spark.checkpoint.dir``)
+and returns a lazy DataFrame over
 what it wrote. The raw table is partitioned by snapshot day and by source
 (``history``, ``api``, ``landing``), so a load replaces only its own source's
 days and never another source's rows.
@@ -13,12 +13,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from cumulus.operators.quality import CHECK_REPORT_SCHEMA
 from cumulus.operators.windows import latest_per_key
 from cumulus.plans import checks, models
 from cumulus.plans.warehouse import raw_history
 from cumulus.schemas import RAW_COLUMNS, RAW_SCHEMA
+from cumulus.session import new_work_dir
 from cumulus.sinks.tables import ensure_table, publish, read_published, replace_partitions
 from cumulus.sources.api_log import accepted_snapshot_rows
 from cumulus.sources.landing import landed_snapshot_rows
@@ -26,13 +28,8 @@ from cumulus.sources.landing import landed_snapshot_rows
 SOURCE = "source"
 BUCKET = "area_bucket"
 BUCKETS = 64
-
-
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one run, on the cluster's shared storage."""
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None) \
-        or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/cumulus-{purpose}-{uuid.uuid4().hex[:12]}"
+#: Stands for a quoted empty string while a CSV file is read.
+EMPTY = "\x00"
 
 
 # ---------------------------------------------------------------- raw table
@@ -55,18 +52,22 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- daily load
 
 def land_daily_csv(rows: DataFrame, landing: str) -> None:
-    """Write one dated CSV folder per snapshot day (UTF-8, header, 17 raw columns)."""
-    (rows.select(*RAW_COLUMNS, F.col("snapshot_date").alias("day")).write.mode("overwrite")
+    """Write one CSV file per snapshot day (UTF-8, header, 17 raw columns), values exactly as given."""
+    (rows.select(*RAW_COLUMNS, F.col("snapshot_date").alias("day")).repartition("day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day")
-     .option("header", True).option("escape", '"').csv(landing))
+     .option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(landing))
 
 
 def read_landed_csv(spark: SparkSession, landing: str) -> DataFrame:
-    """Read the dated CSV folders back, binding columns by position to the raw schema."""
-    schema = RAW_SCHEMA.add("day", "date")
-    df = (spark.read.schema(schema).option("header", True).option("escape", '"')
+    """Read the dated CSV folders back, binding columns by position to the raw schema.
+
+    A quoted empty name stays an empty string; an empty field is NULL. ``day`` names the folder.
+    """
+    schema = StructType([*RAW_SCHEMA.fields, StructField("day", DateType())])
+    df = (spark.read.schema(schema).option("header", True).option("escape", '"').option("emptyValue", EMPTY)
           .option("multiLine", True).option("mode", "FAILFAST").csv(landing))
-    return df.select(*RAW_COLUMNS)
+    return df.withColumn("country", F.when(F.col("country") == EMPTY, F.lit("")).otherwise(F.col("country")))
 
 
 def load_fetched_days(spark: SparkSession, root: str, raw_path: str, landing: str) -> DataFrame:
@@ -77,8 +78,10 @@ def load_fetched_days(spark: SparkSession, root: str, raw_path: str, landing: st
     Returns the stored row count of each loaded day, read back from the table.
     """
     ensure_table(raw_history(spark, root).select(*RAW_COLUMNS), raw_path, ["snapshot_date"])
-    land_daily_csv(accepted_snapshot_rows(spark, root), landing)
-    day_rows = read_landed_csv(spark, landing)
+    fetched = accepted_snapshot_rows(spark, root)
+    land_daily_csv(fetched, landing)
+    fetched_days = fetched.select(F.col("snapshot_date").alias("day")).distinct()
+    day_rows = read_landed_csv(spark, landing).join(fetched_days, "day", "left_semi").select(*RAW_COLUMNS)
     replace_partitions(day_rows, raw_path, ["snapshot_date"])
     days = day_rows.select("snapshot_date").distinct()
     table = spark.read.parquet(raw_path)
@@ -88,7 +91,7 @@ def load_fetched_days(spark: SparkSession, root: str, raw_path: str, landing: st
 
 def daily_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
     """The daily load into a fresh raw table that starts as the stored history."""
-    work = work_folder(spark, "daily-load")
+    work = new_work_dir(spark, "daily-load")
     return load_fetched_days(spark, root, f"{work}/raw", f"{work}/landing")
 
 
@@ -145,7 +148,7 @@ def refresh_warehouse(spark: SparkSession, root: str, work: str) -> DataFrame:
 
 def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The whole job on a fresh warehouse folder; returns the check report."""
-    return refresh_warehouse(spark, root, work_folder(spark, "warehouse"))
+    return refresh_warehouse(spark, root, new_work_dir(spark, "warehouse"))
 
 
 # ---------------------------------------------------------------- incremental merges
@@ -195,7 +198,7 @@ def merge_fact(spark: SparkSession, root: str, work: str) -> tuple[str, DataFram
 
 def fact_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
     """The fact after merging the fetched and landed days into the history's fact."""
-    fact_path, _ = merge_fact(spark, root, work_folder(spark, "fact-merge"))
+    fact_path, _ = merge_fact(spark, root, new_work_dir(spark, "fact-merge"))
     return spark.read.parquet(fact_path).select(*models.FACT_COLUMNS)
 
 
@@ -211,7 +214,7 @@ def upsert_dim_country(stored: DataFrame, arriving_staged: DataFrame) -> DataFra
 
 def dim_country_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The area dimension built from the history, then upserted with the new rows."""
-    work = work_folder(spark, "dim-upsert")
+    work = new_work_dir(spark, "dim-upsert")
     dim_path = f"{work}/int_dim_country"
     ensure_table(models.dim_country(models.stage(raw_history(spark, root))).withColumn(
         BUCKET, area_bucket()), dim_path, [BUCKET])
@@ -227,7 +230,7 @@ def dim_country_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_incremental_update(spark: SparkSession, root: str) -> DataFrame:
     """Daily KPIs from the history, recomputed only for days whose fact rows changed."""
-    work = work_folder(spark, "kpi-update")
+    work = new_work_dir(spark, "kpi-update")
     kpi_path = f"{work}/kpis"
     fct0 = models.fact(models.stage(raw_history(spark, root)))
     ensure_table(models.daily_kpis(fct0).withColumn("day", F.col("snapshot_date")), kpi_path, ["day"])

@@ -188,8 +188,10 @@ def stale_series_report(spark: SparkSession, root: str, min_rows: int = 7) -> Da
         F.max(F.when(changed, F.col("__o"))).alias("__break"),
         F.max(F.struct(F.col("__o").alias("o"), F.col("cases").alias("cases"))).alias("__last"))
     joined = fct.join(per_area, "country_id", "inner")
+    # A repeat of the last changed row follows it and has a delta of 0.
+    after = (F.col("__o") > F.col("__break")) | ((F.col("__o") == F.col("__break")) & (F.col("new_cases") == 0))
     run = joined.groupBy("country_id").agg(
-        F.count(F.when(F.col("__o") > F.col("__break"), 1)).cast("int").alias("unchanged_rows"),
+        F.count(F.when(after, 1)).cast("int").alias("unchanged_rows"),
         F.first("__break", ignorenulls=True).alias("__break"),
         F.first("__last", ignorenulls=True).alias("__last"))
     return run.where(F.col("unchanged_rows") >= min_rows).select(

@@ -32,13 +32,14 @@ def fetch_by_key(keys: DataFrame, key_col: str, base_url: str, transport: Transp
                  timeout: float = 30.0, retries: int = 2, concurrency: int = 8) -> DataFrame:
     """Fetch ``{base_url}/{key}?strict=true`` for every key; returns (key, http_status, body).
 
-    Raises (failing the Spark job) when any key still fails after the retries.
+    A null key is not fetched. Raises (failing the Spark job) when any key still
+    fails after the retries.
     """
     def fetch(batches):
         for pdf in batches:
             out = []
             for key in pdf[key_col]:
-                url = f"{base_url.rstrip('/')}/{urllib.parse.quote(str(key))}?strict=true"
+                url = f"{base_url.rstrip('/')}/{urllib.parse.quote(str(key), safe='')}?strict=true"
                 last_error = None
                 for attempt in range(retries + 1):
                     try:
@@ -54,10 +55,6 @@ def fetch_by_key(keys: DataFrame, key_col: str, base_url: str, transport: Transp
                     raise RuntimeError(f"fetch failed for {key!r}") from last_error
             yield pd.DataFrame(out, columns=[key_col, "http_status", "body"])
 
-    spread = keys.select(key_col).distinct().repartition(concurrency)
+    spread = keys.select(key_col).where(F.col(key_col).isNotNull()).distinct().repartition(concurrency)
     return spread.mapInPandas(fetch, f"{key_col} string, http_status int, body string")
 
-
-def tracked_keys(fetch_runs: DataFrame) -> DataFrame:
-    """The distinct area names the fetch runs ask for."""
-    return fetch_runs.select(F.explode("requested_keys").alias("requested_key")).distinct()

@@ -1,43 +1,34 @@
 """Stream landed CSV file versions into the date-partitioned raw table.
 
 The source is a stream of landed lines (``file_name, landed_at, line_no,
-line``) in which every file version arrives whole. Each micro-batch, in a
-``foreachBatch`` sink:
-
-1. parses the batch's lines and judges each version (``sources.landing``);
-2. appends invalid versions to a quarantine table, keyed by batch id so a
-   replayed batch rewrites rather than duplicates its entries;
-3. for each file, takes its latest valid version in the batch, and loads it
-   only if it is not older than the version already loaded for that file;
-4. rewrites the affected days of the raw table: their current rows minus the
-   replaced files' rows, plus the new rows, staged in a separate folder and
-   then swapped in by dynamic partition overwrite, so other days are kept
-   and a failed batch leaves the table as it was.
-
-The checkpoint records which source files were consumed; since every step
-is idempotent, a batch replayed after a crash gives the same table.
-Optionally each batch also brings the daily KPIs up to date: the fact is
-recomputed for the area buckets the batch touched, and the KPI rows of the
-days whose fact rows changed are replaced.
+line``) in which every file version arrives whole. All tables only ever gain
+rows: each micro-batch writes partitions of its own, and then a log of what now
+counts. Readers take the newest entry of the log for each key:
+
+* a file's rows are those of its newest valid version, so a file that lands
+  again replaces its earlier rows, whatever the batches and their order;
+* an area's fact rows are those of the last batch that touched the area;
+* a day's KPIs are those of the last batch that changed the day.
+
+A batch that is stopped halfway has no log entry and changes nothing; when it is
+repeated it rewrites its own partitions. So restarts lose and repeat nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.plans import models
-from cumulus.plans.jobs import BUCKET, area_bucket
 from cumulus.schemas import LANDED_CSV_SCHEMA, RAW_COLUMNS
 from cumulus.sinks.tables import path_exists, replace_partitions
 from cumulus.sources.landing import parse_lines, version_verdicts
 
-FILE = "landing_file"
-VERSION = "landed_version"
+FILE, VERSION, BATCH = "landing_file", "landed_version", "batch_id"
 
 
 class LandingPaths:
-    """Folders of one streaming ingestion: raw table, state, quarantine, KPIs."""
+    """Folders of one streaming ingestion: raw table, facts, KPIs, their logs and the quarantine."""
 
     def __init__(self, root: str):
         root = root.rstrip("/")
@@ -45,134 +36,96 @@ class LandingPaths:
         self.versions = f"{root}/loaded_versions"
         self.quarantine = f"{root}/quarantine"
         self.fact = f"{root}/fact"
+        self.areas = f"{root}/fact_areas"
         self.kpis = f"{root}/kpis"
-        self.staging = f"{root}/staging"
+        self.changed = f"{root}/changed_days"
+        self.days = f"{root}/kpi_days"
+
+
+def _append(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
+    """Writes a batch's own partitions; a repeated batch writes the same ones again."""
+    replace_partitions(df.withColumn(BATCH, F.lit(batch_id)), path, [BATCH, *by])
+
 
+def _newest(log: DataFrame, key: str, version: str) -> DataFrame:
+    return log.groupBy(key).agg(F.max(version).alias(version))
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if path_exists(spark, f"{path}/_SUCCESS") else None
+
+def _same(a: DataFrame, b: DataFrame, *columns: str) -> Column:
+    """Equality on ``columns``, a null being equal to a null."""
+    first, *rest = (a[c].eqNullSafe(b[c]) for c in columns)
+    for condition in rest:
+        first = first & condition
+    return first
+
+
+def _current(spark: SparkSession, rows: str, log: str, key: str, version: str) -> DataFrame:
+    """The rows of a table that its log names as the newest of their key."""
+    table, newest = spark.read.parquet(rows), _newest(spark.read.parquet(log), key, version)
+    return table.join(newest, _same(table, newest, key, version), "left_semi")
 
 
 def apply_batch(batch: DataFrame, batch_id: int, paths: LandingPaths, with_kpis: bool = False) -> None:
     """Load one micro-batch of landed lines (see the module description)."""
-    spark = batch.sparkSession
     parsed = parse_lines(batch)
-    verdicts = version_verdicts(parsed, batch)
-    verdicts = verdicts.persist()
+    verdicts = version_verdicts(parsed, batch).persist()
     try:
-        bad = verdicts.where(~F.col("valid")).select(
-            "file_name", "landed_at", "bad_lines", "first_bad_line", F.lit(batch_id).alias("batch_id"))
-        replace_partitions(bad.coalesce(1), paths.quarantine, ["batch_id"])
-
-        candidates = verdicts.where("valid").groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
-        loaded = _read_or_none(spark, paths.versions)
-        if loaded is not None:
-            candidates = candidates.join(loaded.withColumnRenamed("landed_at", "__loaded"), "file_name", "left") \
-                .where(F.col("__loaded").isNull() | (F.col("landed_at") >= F.col("__loaded"))).drop("__loaded")
-        winners = candidates.persist()
-        if winners.isEmpty():
+        _append(verdicts.where(~F.col("valid")).select("file_name", "landed_at", "bad_lines", "first_bad_line"),
+                paths.quarantine, batch_id)
+        valid = _newest(verdicts.where("valid"), "file_name", "landed_at")
+        if valid.isEmpty():
             return
-        new_rows = (parsed.join(winners, ["file_name", "landed_at"], "left_semi")
-                    .select(*RAW_COLUMNS, F.col("file_name").alias(FILE), F.col("landed_at").alias(VERSION)))
-        current = _read_or_none(spark, paths.raw)
-        staged = f"{paths.staging}/batch={batch_id}"
-        if current is None:
-            new_rows.write.mode("overwrite").parquet(staged)
-        else:
-            files = winners.select(F.col("file_name").alias(FILE))
-            old_of_files = current.join(files, FILE, "left_semi")
-            days = new_rows.select("snapshot_date").union(old_of_files.select("snapshot_date")).distinct()
-            kept = current.join(days, "snapshot_date", "left_semi").join(files, FILE, "left_anti")
-            kept.select(*new_rows.columns).unionByName(new_rows).write.mode("overwrite").parquet(staged)
-        replacement = spark.read.parquet(staged)
-        replace_partitions(replacement, paths.raw, ["snapshot_date"])
-        # Days whose only rows came from replaced files now hold no rows: write them out as empty.
-        if current is not None:
-            emptied = (current.join(winners.select(F.col("file_name").alias(FILE)), FILE, "left_semi")
-                       .select("snapshot_date").distinct()
-                       .join(replacement.select("snapshot_date").distinct(), "snapshot_date", "left_anti"))
-            if not emptied.isEmpty():
-                _drop_days(spark, paths, [r.snapshot_date for r in emptied.collect()])
-        state = winners.select("file_name", "landed_at")
-        if loaded is not None:
-            state = loaded.join(winners.select("file_name"), "file_name", "left_anti").unionByName(state)
-        state_staged = f"{paths.staging}/versions-{batch_id}"
-        state.write.mode("overwrite").parquet(state_staged)
-        spark.read.parquet(state_staged).write.mode("overwrite").parquet(paths.versions)
-        if with_kpis:
-            _update_kpis(spark, paths, new_rows, current, winners, batch_id)
-        winners.unpersist()
+        rows = parsed.join(valid, ["file_name", "landed_at"], "left_semi").select(
+            *RAW_COLUMNS, F.col("file_name").alias(FILE), F.col("landed_at").alias(VERSION))
+        _append(rows, paths.raw, batch_id, ("snapshot_date",))
+        _append(valid.select(F.col("file_name").alias(FILE), F.col("landed_at").alias(VERSION)), paths.versions, batch_id)
     finally:
         verdicts.unpersist()
-
-
-def _drop_days(spark: SparkSession, paths: LandingPaths, days: list) -> None:
-    """Remove day partitions left without rows (a re-landed file moved its rows away)."""
-    jvm = spark.sparkContext._jvm
-    for d in days:
-        p = jvm.org.apache.hadoop.fs.Path(f"{paths.raw}/snapshot_date={d.isoformat()}")
-        p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
-def _update_kpis(spark: SparkSession, paths: LandingPaths, new_rows: DataFrame, current: DataFrame | None,
-                 winners: DataFrame, batch_id: int) -> None:
-    """Recompute the fact for touched area buckets, then KPIs of days whose fact rows changed."""
-    files = winners.select(F.col("file_name").alias(FILE))
-    touched_rows = new_rows.select("country")
-    if current is not None:
-        touched_rows = touched_rows.unionByName(current.join(files, FILE, "left_semi").select("country"))
-    touched = touched_rows.select(area_bucket("country").alias(BUCKET)).distinct()
-    raw = spark.read.parquet(paths.raw).select(*RAW_COLUMNS)
-    raw_touched = raw.withColumn(BUCKET, area_bucket("country")).join(touched, BUCKET, "left_semi").drop(BUCKET)
-    recomputed = models.fact(models.stage(raw_touched)).withColumn(BUCKET, area_bucket())
-    old_fact = _read_or_none(spark, paths.fact)
-    cols = models.FACT_COLUMNS
-    if old_fact is None:
-        changed = recomputed.select("date_id").distinct()
-    else:
-        old = old_fact.join(touched, BUCKET, "left_semi").select(*cols)
-        new = recomputed.select(*cols)
-        changed = new.exceptAll(old).unionByName(old.exceptAll(new)).select("date_id").distinct()
-    staged_fact = f"{paths.staging}/fact-{batch_id}"
-    recomputed.write.mode("overwrite").partitionBy(BUCKET).parquet(staged_fact)
-    changed_path = f"{paths.staging}/changed-{batch_id}"
-    changed.write.mode("overwrite").parquet(changed_path)
-    replace_partitions(spark.read.parquet(staged_fact), paths.fact, [BUCKET])
-    fct = spark.read.parquet(paths.fact).select(*cols)
-    redo = models.daily_kpis(fct.join(spark.read.parquet(changed_path), "date_id", "left_semi"))
-    staged_kpis = f"{paths.staging}/kpis-{batch_id}"
-    redo.withColumn("day", F.col("snapshot_date")).write.mode("overwrite").partitionBy("day").parquet(staged_kpis)
-    replace_partitions(spark.read.parquet(staged_kpis), paths.kpis, ["day"])
-
-
-def landing_stream(spark: SparkSession, source: str, files_per_batch: int = 20) -> DataFrame:
-    """A stream of landed lines from Parquet files arriving in ``source``."""
-    return (spark.readStream.schema(LANDED_CSV_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source))
+    if with_kpis:
+        _update_kpis(batch.sparkSession, paths, batch_id)
+
+
+def _update_kpis(spark: SparkSession, paths: LandingPaths, batch_id: int) -> None:
+    """Recomputes the facts of the areas in this batch's files, then the KPIs of days on which these differ."""
+    stored = spark.read.parquet(paths.raw)
+    files = spark.read.parquet(paths.versions).where(F.col(BATCH) == batch_id).select(FILE)
+    areas = stored.join(files, FILE, "left_semi").select("country").distinct()
+    raw = loaded_raw_rows(spark, paths)
+    columns = models.FACT_COLUMNS
+    fact = models.fact(models.stage(raw.join(areas, _same(raw, areas, "country"), "left_semi")))
+    touched = areas.withColumnRenamed("country", "country_id")
+    earlier = spark.read.parquet(paths.areas).where(F.col(BATCH) < batch_id) if path_exists(spark, paths.areas) else None
+    _append(fact.select(*columns), paths.fact, batch_id)
+    written = spark.read.parquet(paths.fact).where(F.col(BATCH) == batch_id)
+    signed = written.select(*columns, F.lit(1).alias("sign"))
+    if earlier is not None:
+        newest = _newest(earlier.join(touched, _same(earlier, touched, "country_id"), "left_semi"), "country_id", BATCH)
+        old = spark.read.parquet(paths.fact)
+        before = old.join(newest, _same(old, newest, "country_id", BATCH), "left_semi")
+        signed = signed.unionByName(before.select(*columns, F.lit(-1).alias("sign")))
+    changed = signed.groupBy(*columns).agg(F.sum("sign").alias("sign")).where("sign <> 0").select("date_id").distinct()
+    _append(changed, paths.changed, batch_id)
+    _append(touched, paths.areas, batch_id)
+    days = spark.read.parquet(paths.changed).where(F.col(BATCH) == batch_id).select("date_id")
+    current = _current(spark, paths.fact, paths.areas, "country_id", BATCH).select(*columns)
+    _append(models.daily_kpis(current.join(days, "date_id", "left_semi")), paths.kpis, batch_id)
+    _append(days.withColumnRenamed("date_id", "snapshot_date"), paths.days, batch_id)
 
 
 def run_landing_ingest(spark: SparkSession, source: str, paths: LandingPaths, checkpoint: str,
-                       files_per_batch: int = 20, with_kpis: bool = False, max_batches: int | None = None):
-    """Run the ingestion until the source is drained (or ``max_batches`` batches ran)."""
-    stream = landing_stream(spark, source, files_per_batch)
-    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: apply_batch(df, bid, paths, with_kpis)))
-    if max_batches is None:
-        q = writer.trigger(availableNow=True).start()
-        q.awaitTermination()
-        return q
-    q = writer.trigger(processingTime="0 seconds").start()
-    while q.isActive and (q.lastProgress is None or q.lastProgress.get("batchId", -1) + 1 < max_batches):
-        q.awaitTermination(0.5)
-    q.stop()
-    return q
+                       files_per_batch: int = 20, with_kpis: bool = False) -> None:
+    """Ingests all files in ``source`` that no earlier run with this ``checkpoint`` has; raises if a batch fails."""
+    stream = spark.readStream.schema(LANDED_CSV_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    query = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True) \
+        .foreachBatch(lambda df, batch_id: apply_batch(df, batch_id, paths, with_kpis)).start()
+    query.awaitTermination()
 
 
 def loaded_raw_rows(spark: SparkSession, paths: LandingPaths) -> DataFrame:
     """The raw rows loaded so far (17 raw columns)."""
-    return spark.read.parquet(paths.raw).select(*RAW_COLUMNS)
+    return _current(spark, paths.raw, paths.versions, FILE, VERSION).select(*RAW_COLUMNS)
 
 
 def maintained_kpis(spark: SparkSession, paths: LandingPaths) -> DataFrame:
     """The daily KPIs maintained over the loaded landed rows."""
-    return spark.read.parquet(paths.kpis).select(*models.KPI_COLUMNS)
+    return _current(spark, paths.kpis, paths.days, "snapshot_date", BATCH).select(*models.KPI_COLUMNS)

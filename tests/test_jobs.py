@@ -1,12 +1,15 @@
 """Writing jobs: equal to full rebuilds, idempotent on rerun, marts only after passing checks."""
 
 import collections
+import datetime as dt
 
 from pyspark.sql import functions as F
 
 from cumulus.plans import checks, jobs, models
 from cumulus.plans.landing_reports import refreshed_raw_rows
 from cumulus.plans.warehouse import raw_history
+from cumulus.schemas import RAW_COLUMNS, RAW_SCHEMA
+from cumulus.session import new_work_dir
 from cumulus.sinks.tables import latest_version
 
 
@@ -15,7 +18,7 @@ def _bag(df):
 
 
 def test_refresh_reports_checks_and_gates_marts(spark, sf_small):
-    work = jobs.work_folder(spark, "test-refresh")
+    work = new_work_dir(spark, "test-refresh")
     report = jobs.refresh_warehouse(spark, sf_small, work)
     stg = models.stage(refreshed_raw_rows(spark, sf_small))
     expected = checks.check_suite(models.dim_country(stg), models.dim_date(stg), models.fact(stg))
@@ -26,7 +29,7 @@ def test_refresh_reports_checks_and_gates_marts(spark, sf_small):
 
 
 def test_fact_merge_equals_rebuild_and_rerun_changes_nothing(spark, sf_small):
-    work = jobs.work_folder(spark, "test-merge")
+    work = new_work_dir(spark, "test-merge")
     fact_path, _ = jobs.merge_fact(spark, sf_small, work)
     want = models.fact(models.stage(refreshed_raw_rows(spark, sf_small)))
     first = _bag(spark.read.parquet(fact_path).select(*models.FACT_COLUMNS))
@@ -43,7 +46,7 @@ def test_dimension_upsert_and_kpi_update_equal_rebuilds(spark, sf_small):
 
 
 def test_daily_load_replaces_days_and_is_idempotent(spark, sf_small):
-    work = jobs.work_folder(spark, "test-daily")
+    work = new_work_dir(spark, "test-daily")
     raw, landing = f"{work}/raw", f"{work}/landing"
     counts = jobs.load_fetched_days(spark, sf_small, raw, landing).collect()
     table1 = _bag(spark.read.parquet(raw).select("snapshot_date", "country", "cases"))
@@ -55,3 +58,15 @@ def test_daily_load_replaces_days_and_is_idempotent(spark, sf_small):
     loaded = {r.snapshot_date: r.rows_loaded for r in counts}
     assert loaded and all(v > 0 for v in loaded.values())
     assert stored.where(F.col("snapshot_date").isin(list(loaded))).count() == len(loaded)
+
+
+def test_landed_csv_keeps_names_and_one_file_a_day(spark):
+    names = ["Aa ", " Bb", "", None, 'C "c", d']
+    days = [dt.date(2025, 3, 2), dt.date(2025, 3, 3)]
+    rows = spark.createDataFrame([(d, n, *[None] * 15) for d in days for n in names], RAW_SCHEMA).repartition(4)
+    landing = new_work_dir(spark, "test-csv")
+    jobs.land_daily_csv(rows, landing)
+    back = jobs.read_landed_csv(spark, landing)
+    assert _bag(back.select(*RAW_COLUMNS)) == _bag(rows)
+    assert len(back.inputFiles()) == len(days)
+    assert len(RAW_SCHEMA.fields) == 17
