@@ -27,8 +27,7 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 def _words(text: Column) -> Column:
     """The words of a text, A-Z in lower case and other letters as they are."""
-    lowered = lambda w: F.when(F.length(w) == F.octet_length(w), F.lower(w)).otherwise(F.translate(w, _UPPER, _LOWER))
-    return F.transform(F.regexp_extract_all(text, F.lit(f"({WORD})")), lowered)
+    return F.array_remove(F.split(F.translate(text, _UPPER, _LOWER), f"[{NOT_WORD}]+"), "")
 
 
 def _window_texts(words: Column, count: Column, length: int, stretch: int | None = None) -> Column:
@@ -120,7 +119,8 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark words and items found in every document."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     hits = small_side(benchmark_hits(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
-    counted = docs.withColumn("n_words", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
+    words = F.array_remove(F.split("text", f"[{NOT_WORD}]+"), "")
+    counted = docs.withColumn("n_words", F.coalesce(F.size(words), F.lit(0)).cast("long"))
     items = F.coalesce("item_ids", F.array().cast("array<string>"))
     n_hit = F.coalesce(_hit_words(F.col("spans")), F.lit(0)).cast("long")
     return _with_hits(counted, hits, "doc_id", "text", "left").select(
