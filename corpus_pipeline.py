@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.llm import decontamination, line_quality, packing, simhash
+from cumulus.operators import keep_rows
 from cumulus.session import new_work_dir
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without their host's boilerplate lines."""
-    kept = line_quality.judge_documents(docs).where("kept")
+    kept = keep_rows(line_quality.judge_documents(docs), "kept")
     cleaned = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
     return kept.withColumns({c: v for c, v in cleaned.items() if c in docs.columns}).select(docs.columns)
 
