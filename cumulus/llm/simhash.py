@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm.joins import kept
+from cumulus.llm.joins import kept, small_side
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -57,17 +57,18 @@ def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (64 bits as a signed long) of every row."""
+    """``doc_id``, ``text_hash`` and ``fingerprint`` (64 bits as a signed long) of every row."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = [fingerprint(t, shingle_words) for t in batch.column(1).cast(pa.binary()).to_pylist()]
+            prints = [fingerprint(t, shingle_words) for t in batch.column(2).cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.array(prints, dtype=np.uint64).view(np.int64))],
-                names=["doc_id", "fingerprint"])
+                [batch.column(0), batch.column(1), pa.array(np.array(prints, dtype=np.uint64).view(np.int64))],
+                names=["doc_id", "text_hash", "fingerprint"])
 
-    columns = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return columns.mapInArrow(compute, "doc_id bigint, fingerprint bigint")
+    columns = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"),
+                          F.col(text).alias("text"))
+    return columns.mapInArrow(compute, "doc_id bigint, text_hash bigint, fingerprint bigint")
 
 
 def _syndrome(half: Column) -> Column:
@@ -191,6 +192,13 @@ def components(pairs: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+def _rooted(points: DataFrame, max_distance: int) -> DataFrame:
+    """``points`` with ``root``, which is the same for all fingerprints that links join."""
+    roots = components(links(points.select("fingerprint"), max_distance))
+    return points.join(roots, points.fingerprint == roots.node, "left") \
+        .withColumn("root", F.coalesce("root", "fingerprint")).drop("node")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` of every row.
@@ -203,26 +211,33 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     are compared once, so copies cost nothing beyond their own rows. Other
     columns are ignored, and no rows give no rows.
     """
-    prints = kept(fingerprints(docs, doc_id, text, shingle_words))
-    points = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = components(links(points.select("fingerprint"), max_distance))
-    rooted = points.join(roots, points.fingerprint == roots.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+    prints = kept(fingerprints(docs, doc_id, text, shingle_words).drop("text_hash"))
+    rooted = _rooted(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), max_distance)
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = rooted.join(named, "root").select("fingerprint", "component_id")
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def one_of_each_group(docs: DataFrame, **options) -> DataFrame:
+def one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                      shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """The rows of ``docs`` that stay when one document of each near-duplicate group is kept.
 
-    That one has the group's smallest ``doc_id``; rows that repeat it are
-    dropped. Rows without id can't be named, so they stay.
+    That one has the group's smallest ``doc_id``; a row without id stays only if
+    its whole group has none. Groups are told apart by their texts, so documents
+    that share an id by mistake but not a text don't displace each other. Of
+    rows that repeat both, one stays.
     """
-    groups = near_duplicates(docs, **options)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    named = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).unionAll(docs.where(F.col("doc_id").isNull()))
+    prints = kept(fingerprints(docs, doc_id, text, shingle_words)
+                  .groupBy("doc_id", "text_hash", "fingerprint").agg(F.count("*").alias("copies")))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "copies")
+    rooted = _rooted(prints.groupBy("fingerprint").agg(F.min(row).alias("first")), max_distance)
+    first = small_side(rooted.groupBy("root").agg(F.min("first").alias("first")).select("first.*"))
+
+    def rows(chosen: DataFrame) -> DataFrame:
+        same = docs[doc_id].cast("long").eqNullSafe(chosen["doc_id"]) & (F.xxhash64(docs[text]) == chosen["text_hash"])
+        return docs.join(chosen, same, "left_semi")
+
+    return rows(first.where("copies = 1")).unionAll(rows(first.where("copies > 1")).dropDuplicates([doc_id, text]))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -109,6 +109,16 @@ def test_one_of_each_group_keeps_the_first(docs):
     assert ids.count(None) == 1
 
 
+def test_one_of_each_group_with_shared_and_missing_ids(spark):
+    one, two, three = ("alpha beta gamma delta " * 9, "one two three four five " * 9, "red green blue " * 9)
+    rows = [(1, one, "a"), (1, two, "a"), (2, two, "b"), (None, one, "c"), (None, three, "c"), (3, None, "d"),
+            (4, "", "d"), (5, one, "e"), (1, one, "a")]
+    kept = simhash.one_of_each_group(spark.createDataFrame(rows, "doc_id int, text string, text_hash string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(1, one, "a"), (1, two, "a"), (None, three, "c"), (3, None, "d")], key=str)
+    assert simhash.one_of_each_group(kept.limit(0)).count() == 0
+
+
 def _words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
