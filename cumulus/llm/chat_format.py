@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 Turn = tuple[str, str]
 Template = Callable[[list[Turn]], str]
 
-_CONTROL = re.compile(r"[\\<#:]")
+_CONTROL = "\\<#:"  # the backslash first, as it escapes the others
 _ESCAPED = re.compile(r"\\(.)", re.S)
-_TURN = re.compile(r"### ((?:[^\\<#:]|\\.)*): ((?:[^\\<#:]|\\.)*)</turn>\n", re.S)
+_TEXT = r"([^\\<#:]*+(?:\\.[^\\<#:]*+)*+)"
+_TURN = re.compile(f"### {_TEXT}: {_TEXT}</turn>\n", re.S)
 
 FORMATTED = ("conv_id bigint, formatted string, rewrites boolean, "
              "turns array<struct<role:string,start:bigint,end:bigint,text_start:bigint,text_end:bigint>>")
@@ -29,7 +30,9 @@ FORMATTED = ("conv_id bigint, formatted string, rewrites boolean, "
 
 def escape(text: str) -> str:
     """``text`` with a backslash before each character that the template's marks are made of."""
-    return _CONTROL.sub(lambda m: "\\" + m[0], text)
+    for character in _CONTROL:
+        text = text.replace(character, "\\" + character)
+    return text
 
 
 def unescape(text: str) -> str:
