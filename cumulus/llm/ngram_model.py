@@ -246,7 +246,11 @@ class NgramModel:
         return tuple(sorted(os.path.basename(f) for f in files))
 
     def _count(self, least: int) -> DataFrame:
-        """Keys of the next level's nodes with their counts of ``least`` or more."""
+        """Keys of the next level's nodes with their counts of ``least`` or more.
+
+        An n-gram is no more frequent than its first or its last words, so those
+        with a rarer part are left out before anything is shuffled.
+        """
         levels, weights = self.levels, self.weights
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,9 +258,11 @@ class NgramModel:
             for _, keys, begins in _texts(batches, 0):
                 if levels:
                     trie = _trie(levels, weights)
-                    before = np.r_[-1, trie.walk(keys, begins)[-1][0][:-1]]
+                    node, seen, _ = trie.walk(keys, begins)[-1]
+                    common = seen >= least
+                    before = np.r_[-1, np.where(common, node, -1)[:-1]]
                     before[begins] = trie.end if len(levels) == 1 else -1
-                    keys = (before * trie.words + trie.ids)[before >= 0]
+                    keys = (before * trie.words + trie.ids)[common & (before >= 0)]
                 waiting.append(keys)
                 size += len(keys)
                 if size > _CHUNK:
