@@ -79,7 +79,10 @@ class EliasFano:
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The place of each key, or -1: a search among the keys with its upper part."""
         upper = (keys >> 32) - self.first
-        low, high = self._begins(upper), self._begins(upper + 1)
+        differs = np.diff(upper, prepend=0) != 0  # sorted keys come in runs with one upper part
+        differs[:1] = True
+        runs, run = upper[differs], np.cumsum(differs) - 1
+        low, high = self._begins(runs)[run], self._begins(runs + 1)[run]
         end, wanted = high.copy(), (keys & 0xFFFFFFFF).astype(np.uint32)
         active = np.flatnonzero(low < high)
         while len(active):
