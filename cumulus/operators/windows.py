@@ -52,14 +52,17 @@ def order_columns(order_col: str, tiebreak: Sequence[str], descending: bool = Fa
 
 def blocked_window(df: DataFrame, keys: Sequence[str], order_col: str, tiebreak: Sequence[str],
                    lookback: int, compute: Callable[[DataFrame, WindowSpec], DataFrame],
-                   block_days: int = DEFAULT_BLOCK_DAYS, block: Column | None = None) -> DataFrame:
+                   block_days: int = DEFAULT_BLOCK_DAYS, block: Column | None = None,
+                   split: Column | None = None) -> DataFrame:
     """Apply ``compute`` as if over ``Window.partitionBy(keys).orderBy(order)``.
 
     ``compute(frame, w)`` adds columns using window functions over ``w`` that
     read at most ``lookback`` preceding rows (``lag(c, k)`` with k <=
     lookback, frames ``rowsBetween(-lookback, 0)``). By default ``order_col``
     is a date and blocks span ``block_days`` days; ``block`` may instead give
-    any long-valued block id that never decreases along the order.
+    any long-valued block id that never decreases along the order. ``split``,
+    a condition on the keys, names the series that need splitting; the others
+    stay whole, and only rows of split series are read again for the halos.
     Rows keep their columns; helper columns are dropped.
     """
     keys = list(keys)
@@ -68,14 +71,17 @@ def blocked_window(df: DataFrame, keys: Sequence[str], order_col: str, tiebreak:
         day = F.unix_date(F.col(order_col))
         block = F.floor(day / F.lit(block_days)).cast("long")
     block = F.coalesce(block.cast("long"), F.lit(NULL_BLOCK))
+    if split is not None:
+        block = F.when(split, block).otherwise(F.lit(0).cast("long"))
     d = df.withColumn(BLOCK, block)
+    long_series = d if split is None else d.where(split)
     parts = keys + [BLOCK]
     w = Window.partitionBy(*parts).orderBy(*order_columns(order_col, tiebreak))
     if lookback <= 0:
         return compute(d, w).drop(BLOCK)
 
     # Row count per (key, block), combined map-side.
-    blocks = d.groupBy(*parts).agg(F.count(F.lit(1)).alias(ROWS))
+    blocks = long_series.groupBy(*parts).agg(F.count(F.lit(1)).alias(ROWS))
     wb = Window.partitionBy(*keys).orderBy(BLOCK)
     # For each block, the following blocks that still need some of its last
     # rows, and how many: block m needs lookback minus the rows in between.
@@ -91,7 +97,7 @@ def blocked_window(df: DataFrame, keys: Sequence[str], order_col: str, tiebreak:
 
     # The last `lookback` rows of every block (a partial top-k before the shuffle).
     w_end = Window.partitionBy(*parts).orderBy(*order_columns(order_col, tiebreak, descending=True))
-    tail = d.withColumn(RANK_FROM_END, F.row_number().over(w_end)).where(F.col(RANK_FROM_END) <= lookback)
+    tail = long_series.withColumn(RANK_FROM_END, F.row_number().over(w_end)).where(F.col(RANK_FROM_END) <= lookback)
     blocks = blocks.select(*[F.col(c).alias(f"__key{i}") for i, c in enumerate(parts)], TARGETS)
     cond = None
     for i, c in enumerate(parts):
@@ -110,7 +116,8 @@ def blocked_window(df: DataFrame, keys: Sequence[str], order_col: str, tiebreak:
 
 def cumulative_to_delta(df: DataFrame, keys: Sequence[str], order_col: str,
                         counters: dict[str, str], tiebreak: Sequence[str],
-                        block_days: int = DEFAULT_BLOCK_DAYS) -> DataFrame:
+                        block_days: int = DEFAULT_BLOCK_DAYS, block: Column | None = None,
+                        split: Column | None = None) -> DataFrame:
     """Turn cumulative counters into per-row changes.
 
     ``counters`` maps a counter column to its delta column. The delta is the
@@ -122,7 +129,7 @@ def cumulative_to_delta(df: DataFrame, keys: Sequence[str], order_col: str,
     def compute(frame: DataFrame, w: WindowSpec) -> DataFrame:
         return frame.withColumns({out: F.col(c) - F.lag(c, 1).over(w) for c, out in counters.items()})
 
-    return blocked_window(df, keys, order_col, tiebreak, 1, compute, block_days)
+    return blocked_window(df, keys, order_col, tiebreak, 1, compute, block_days, block, split)
 
 
 def previous_values(df: DataFrame, keys: Sequence[str], order_col: str, cols: dict[str, str],
@@ -136,7 +143,8 @@ def previous_values(df: DataFrame, keys: Sequence[str], order_col: str, cols: di
 
 def moving_average(df: DataFrame, keys: Sequence[str], order_col: str, cols: dict[str, str],
                    tiebreak: Sequence[str], rows: int = 7, scale: int = 2,
-                   block_days: int = DEFAULT_BLOCK_DAYS) -> DataFrame:
+                   block_days: int = DEFAULT_BLOCK_DAYS, block: Column | None = None,
+                   split: Column | None = None) -> DataFrame:
     """Mean of each column over the current and ``rows - 1`` preceding rows.
 
     Frames count rows, not days, and short frames at a series start count.
@@ -150,7 +158,7 @@ def moving_average(df: DataFrame, keys: Sequence[str], order_col: str, cols: dic
             for c, out in cols.items()
         })
 
-    return blocked_window(df, keys, order_col, tiebreak, rows - 1, compute, block_days)
+    return blocked_window(df, keys, order_col, tiebreak, rows - 1, compute, block_days, block, split)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str,

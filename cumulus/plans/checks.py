@@ -44,8 +44,9 @@ def check_suite(countries: DataFrame, dates: DataFrame, fct: DataFrame) -> DataF
 
 
 def _built(spark: SparkSession, root: str):
+    """Both dimensions and the fact's rows; no check looks at the deltas."""
     stg = stg_covid_countries(spark, root)
-    return models.dim_country(stg), models.dim_date(stg), models.fact(stg)
+    return models.dim_country(stg), models.dim_date(stg), models.daily_totals(stg)
 
 
 def check_suite_report(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +97,7 @@ def unique_key_report(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_grain_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """(date, area) pairs occurring more than once in the fact; NULL areas group together."""
-    fct = models.fact(stg_covid_countries(spark, root))
+    fct = models.daily_totals(stg_covid_countries(spark, root))
     return combination_violations(fct, ["date_id", "country_id"])
 
 

@@ -9,14 +9,12 @@ days and never another source's rows.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from cumulus.operators.quality import CHECK_REPORT_SCHEMA
-from cumulus.operators.windows import latest_per_key
+from cumulus.operators.windows import latest_per_key, null_safe_on
 from cumulus.plans import checks, models
 from cumulus.plans.warehouse import raw_history
 from cumulus.schemas import RAW_COLUMNS, RAW_SCHEMA
@@ -28,6 +26,9 @@ from cumulus.sources.landing import landed_snapshot_rows
 SOURCE = "source"
 BUCKET = "area_bucket"
 BUCKETS = 64
+COPIES = "copies"
+#: Catalog name under which the full refresh publishes staging.
+STAGING_VIEW = "stg_covid_countries"
 #: Stands for a quoted empty string while a CSV file is read.
 EMPTY = "\x00"
 
@@ -46,7 +47,36 @@ def load_source_days(rows: DataFrame, path: str, source: str) -> None:
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*RAW_COLUMNS)
+    return spark.read.schema(RAW_SCHEMA).parquet(path).select(*RAW_COLUMNS)
+
+
+def raw_history_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The raw table after loading the fetched and the landed days beside the stored history."""
+    raw_path = f"{new_work_dir(spark, 'raw-refresh')}/raw"
+    refresh_raw_table(spark, root, raw_path)
+    return read_raw(spark, raw_path)
+
+
+def compact_repeats(spark: SparkSession, path: str) -> DataFrame:
+    """Leave one of each set of equal rows in a raw table that counts ``copies``.
+
+    NULL matches NULL. Only days that hold repeats are rewritten, so a second
+    run changes nothing. Returns the table.
+    """
+    table = spark.read.schema(StructType([*RAW_SCHEMA.fields, StructField(COPIES, LongType())])).parquet(path)
+    once = table.groupBy(*RAW_COLUMNS).agg(F.sum(COPIES).alias(COPIES), F.count(F.lit(1)).alias("stored"))
+    days = once.where("stored > 1").select(F.col("snapshot_date").alias("day")).distinct()
+    staged = f"{new_work_dir(spark, 'compaction')}/days"
+    once.join(days, once["snapshot_date"].eqNullSafe(days["day"]), "left_semi").drop("stored").write.parquet(staged)
+    replace_partitions(spark.read.parquet(staged), path, ["snapshot_date"])
+    return spark.read.schema(table.schema).parquet(path).select(*RAW_COLUMNS, COPIES)
+
+
+def raw_dedup_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """The stored history as a table without repeated rows, with the number of copies of each."""
+    path = f"{new_work_dir(spark, 'compacted')}/raw"
+    ensure_table(raw_history(spark, root).select(*RAW_COLUMNS, F.lit(1).cast("long").alias(COPIES)), path, ["snapshot_date"])
+    return compact_repeats(spark, path)
 
 
 # ---------------------------------------------------------------- daily load
@@ -97,7 +127,7 @@ def daily_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- full refresh
 
-def staging_view_sql(raw_view: str) -> str:
+def staging_view_sql(raw_path: str) -> str:
     """SQL of the staging view; a SQL view re-reads the raw table on every use."""
     longs = ", ".join(f"CAST(round({c}, 0) AS BIGINT) AS {c}" for c in
                       ["cases", "deaths", "recovered", "active", "critical", "tests", "population"])
@@ -107,7 +137,7 @@ def staging_view_sql(raw_view: str) -> str:
     ints = ", ".join(f"CAST(round({c}, 0) AS INT) AS {c}" for c in
                      ["one_case_per_people", "one_death_per_people", "one_test_per_people"])
     return (f"SELECT CAST(snapshot_date AS DATE) AS snapshot_date, CAST(country AS STRING) AS country, "
-            f"{longs}, {rates}, {ints} FROM {raw_view}")
+            f"{longs}, {rates}, {ints} FROM parquet.`{raw_path}`")
 
 
 def refresh_raw_table(spark: SparkSession, root: str, raw_path: str) -> None:
@@ -120,16 +150,14 @@ def refresh_raw_table(spark: SparkSession, root: str, raw_path: str) -> None:
 def refresh_warehouse(spark: SparkSession, root: str, work: str) -> DataFrame:
     """Refresh raw, rebuild staging, dimensions and fact, check them, then the marts.
 
+    Staging is the catalog view ``STAGING_VIEW``, which shows later loads too.
     The marts are published only when all nine checks pass; otherwise their
     previous versions stay. Returns the check report.
     """
     raw_path = f"{work}/raw"
     refresh_raw_table(spark, root, raw_path)
-    tag = uuid.uuid4().hex[:8]
-    raw_view, stg_view = f"cumulus_raw_{tag}", f"stg_covid_countries_{tag}"
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW {raw_view} AS SELECT * FROM parquet.`{raw_path}`")
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW {stg_view} AS {staging_view_sql(raw_view)}")
-    stg = spark.table(stg_view)
+    spark.sql(f"CREATE OR REPLACE VIEW {STAGING_VIEW} AS {staging_view_sql(raw_path)}")
+    stg = spark.table(STAGING_VIEW)
     tables = f"{work}/tables"
     publish(models.dim_country(stg), tables, "int_dim_country")
     publish(models.dim_date(stg), tables, "int_dim_date")
@@ -164,34 +192,40 @@ def new_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_fact(spark: SparkSession, root: str, work: str) -> tuple[str, DataFrame]:
-    """Build the fact from the history, then merge the new rows by area bucket.
+    """Build the fact from the history, then merge the new rows by area.
 
-    Only buckets holding an area with new rows are recomputed, from the raw
-    rows of those buckets, and rewritten by dynamic partition overwrite; a
-    new day also fixes the deltas of later rows of its area. Returns the
-    fact path and the dates whose fact rows changed.
+    Only areas with new rows are recomputed, from all their raw rows, as a new
+    day also changes the deltas of later ones. Their buckets are rewritten with
+    the other areas' rows as they were. Returns the fact path and the dates
+    whose fact rows changed.
     """
     raw_path, fact_path = f"{work}/raw", f"{work}/fact"
     ensure_raw_table(spark, raw_path, raw_history(spark, root))
     fact0 = models.fact(models.stage(raw_history(spark, root))).withColumn(BUCKET, area_bucket())
     ensure_table(fact0, fact_path, [BUCKET])
-    arriving = new_rows(spark, root)
+    areas_path = f"{work}/touched_areas"
+    (new_rows(spark, root).select(F.col("country").alias("country_id")).distinct()
+     .write.mode("overwrite").parquet(areas_path))
+    areas = spark.read.parquet(areas_path)
     load_source_days(accepted_snapshot_rows(spark, root), raw_path, "api")
     load_source_days(landed_snapshot_rows(spark, root), raw_path, "landing")
-    touched = arriving.select(area_bucket("country").alias(BUCKET)).distinct()
-    raw = read_raw(spark, raw_path).withColumn(BUCKET, area_bucket("country"))
-    raw_touched = raw.join(touched, BUCKET, "left_semi").drop(BUCKET)
-    recomputed = models.fact(models.stage(raw_touched)).withColumn(BUCKET, area_bucket())
-    old = spark.read.parquet(fact_path).join(touched, BUCKET, "left_semi")
-    # Dates whose fact rows changed: rows in the old or new version but not both.
+    stg = models.stage(read_raw(spark, raw_path))
+    recomputed_path = f"{work}/fact_recomputed"
+    (models.fact(stg.join(areas, stg["country"].eqNullSafe(areas["country_id"]), "left_semi"))
+     .write.mode("overwrite").parquet(recomputed_path))
+    recomputed = spark.read.parquet(recomputed_path)
+    stored = spark.read.parquet(fact_path).join(areas.select(area_bucket().alias(BUCKET)).distinct(), BUCKET, "left_semi")
+    same_area = null_safe_on(stored, areas, ["country_id"])
+    # Dates whose fact rows changed: rows that the old and the new version do not hold equally often.
     cols = models.FACT_COLUMNS
-    changed = (recomputed.select(*cols).exceptAll(old.select(*cols))
-               .unionByName(old.select(*cols).exceptAll(recomputed.select(*cols)))
-               .select("date_id").distinct())
+    both = (recomputed.select(*cols, F.lit(1).alias("n"))
+            .unionByName(stored.join(areas, same_area, "left_semi").select(*cols, F.lit(-1).alias("n"))))
+    changed = both.groupBy(*cols).agg(F.sum("n").alias("n")).where("n <> 0").select("date_id").distinct()
     changed_path = f"{work}/changed_dates"
     changed.write.mode("overwrite").parquet(changed_path)
     staged = f"{work}/fact_staged"
-    recomputed.write.mode("overwrite").partitionBy(BUCKET).parquet(staged)
+    (recomputed.select(*cols).unionByName(stored.join(areas, same_area, "left_anti").select(*cols))
+     .withColumn(BUCKET, area_bucket()).write.mode("overwrite").parquet(staged))
     replace_partitions(spark.read.parquet(staged), fact_path, [BUCKET])
     return fact_path, spark.read.parquet(changed_path)
 

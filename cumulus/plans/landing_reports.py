@@ -37,11 +37,6 @@ def refreshed_raw_rows(spark: SparkSession, root: str) -> DataFrame:
             .unionByName(landed_snapshot_rows(spark, root)))
 
 
-def raw_history_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """The full raw table: history, fetched days and landed days."""
-    return refreshed_raw_rows(spark, root)
-
-
 def approx_areas_reporting(spark: SparkSession, root: str, rsd: float = 0.01,
                            exact_below: int = 100) -> DataFrame:
     """Approximate distinct areas per day over the refreshed raw rows.

@@ -11,7 +11,7 @@ whole lineage and Catalyst prunes and pushes down across model boundaries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.functions import (
@@ -19,7 +19,7 @@ from cumulus.functions import (
 )
 from cumulus.operators.ranking import rank_desc
 from cumulus.operators.windows import (
-    DEFAULT_BLOCK_DAYS, cumulative_to_delta, latest_per_key, moving_average,
+    cumulative_to_delta, latest_per_key, moving_average,
 )
 from cumulus.schemas import (
     CUMULATIVE_COUNTERS, FACT_COLUMNS, INT_COUNTS, LONG_COUNTS, RATE_COLUMNS, RAW_DECIMAL,
@@ -61,13 +61,29 @@ def dim_date(stg: DataFrame) -> DataFrame:
         iso_weekday(d).alias("day_of_week"), year_month_label(d).alias("year_month"))
 
 
-def fact(stg: DataFrame, block_days: int = DEFAULT_BLOCK_DAYS) -> DataFrame:
-    """Daily fact: totals, source rates and deltas from the area's previous row."""
-    base = stg.select(
+def daily_totals(stg: DataFrame) -> DataFrame:
+    """The fact's rows without deltas, for models that need no other row of an area."""
+    return stg.select(
         F.col("snapshot_date").alias("date_id"), F.col("country").alias("country_id"),
         "cases", "deaths", "recovered", "active", "critical", "tests", *RATE_COLUMNS)
-    out = cumulative_to_delta(base, ["country_id"], "date_id", CUMULATIVE_COUNTERS,
-                              FACT_TIEBREAK, block_days)
+
+
+def unnamed_blocks(day: str) -> dict[str, Column]:
+    """How area series are split for windows ordered by ``day``, then ``cases``.
+
+    An area has about one row a day, so its series stays whole. Rows without an
+    area name form one series that grows with the data: it is split by day and
+    by the magnitude of its cases.
+    """
+    magnitude = F.floor(32 * F.log2(1 + F.greatest(F.col("cases"), F.lit(0)).cast("double"))) + 1
+    magnitude = F.when(F.col("cases").isNull(), 0).otherwise(magnitude)
+    return {"block": F.unix_date(day).cast("long") * 4096 + magnitude, "split": F.col("country_id").isNull()}
+
+
+def fact(stg: DataFrame) -> DataFrame:
+    """Daily fact: totals, source rates and deltas from the area's previous row."""
+    out = cumulative_to_delta(daily_totals(stg), ["country_id"], "date_id", CUMULATIVE_COUNTERS,
+                              FACT_TIEBREAK, **unnamed_blocks("date_id"))
     return out.select(*FACT_COLUMNS)
 
 
@@ -114,7 +130,7 @@ def mart_country_latest(fct: DataFrame, countries: DataFrame) -> DataFrame:
     return ranked.select(*MART_COUNTRY_LATEST_COLUMNS)
 
 
-def mart_country_daily(fct: DataFrame, dates: DataFrame, block_days: int = DEFAULT_BLOCK_DAYS) -> DataFrame:
+def mart_country_daily(fct: DataFrame, dates: DataFrame) -> DataFrame:
     """Daily series per area with calendar fields and 7-row moving averages."""
     joined = fct.join(dates.select("date_id", "year", "month", "year_month"), "date_id", "inner")
     base = joined.select(
@@ -123,7 +139,7 @@ def mart_country_daily(fct: DataFrame, dates: DataFrame, block_days: int = DEFAU
     tiebreak = ["cases", "deaths", "new_cases", "new_deaths", "new_tests"]
     out = moving_average(base, ["country_id"], "snapshot_date",
                          {"new_cases": "new_cases_7d_avg", "new_deaths": "new_deaths_7d_avg"},
-                         tiebreak, rows=7, scale=2, block_days=block_days)
+                         tiebreak, rows=7, scale=2, **unnamed_blocks("snapshot_date"))
     return out.select("snapshot_date", "year", "month", "year_month", "country_id", "cases", "deaths",
                       "new_cases", "new_deaths", "new_tests", "new_cases_7d_avg", "new_deaths_7d_avg")
 

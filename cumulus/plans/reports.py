@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from cumulus.functions import is_whole, iso_week_start, mean_of, round_to_long
 from cumulus.operators.ranking import rank_desc
 from cumulus.operators.text import normal_key
-from cumulus.operators.windows import blocked_window, latest_per_key, previous_values
+from cumulus.operators.windows import latest_per_key, order_columns, previous_values
 from cumulus.plans import models
 from cumulus.plans.models import FACT_TIEBREAK
 from cumulus.plans.warehouse import raw_history, stg_covid_countries
-from cumulus.schemas import COUNT_COLUMNS, INT_COUNTS, RAW_COLUMNS
+from cumulus.schemas import COUNT_COLUMNS, INT_COUNTS
 
 LONG_MIN, LONG_MAX = -(2 ** 63), 2 ** 63 - 1
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
@@ -104,12 +104,6 @@ def staging_overflow_guard(spark: SparkSession, root: str) -> DataFrame:
         "snapshot_date", "country", "column_name", "raw_value")
 
 
-def raw_dedup_compaction(spark: SparkSession, root: str) -> DataFrame:
-    """One row per distinct full raw row with the number of copies (NULL matches NULL)."""
-    raw = raw_history(spark, root)
-    return raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-
-
 def daily_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stored raw rows and distinct non-NULL areas per snapshot day."""
     raw = raw_history(spark, root)
@@ -137,13 +131,13 @@ def revision_report(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_area_ratios(spark: SparkSession, root: str) -> DataFrame:
     """Per fact row: fatality, recovery and test positivity ratios."""
-    fct = models.fact(stg_covid_countries(spark, root))
+    fct = models.daily_totals(stg_covid_countries(spark, root))
     return fct.select("date_id", "country_id", *models.area_ratios(fct))
 
 
 def daily_case_rank(spark: SparkSession, root: str) -> DataFrame:
     """Every fact row ranked by cumulative cases within its day (NULLs first)."""
-    fct = models.fact(stg_covid_countries(spark, root)).select("date_id", "country_id", "cases")
+    fct = models.daily_totals(stg_covid_countries(spark, root)).select("date_id", "country_id", "cases")
     per_day = fct.groupBy("date_id").agg(F.count(F.lit(1)).alias("areas_that_day"))
     ranked = rank_desc(fct, "cases", "rank_cases", partition_cols=["date_id"])
     return ranked.join(per_day, "date_id", "inner").select(
@@ -211,7 +205,7 @@ def trend_direction(spark: SparkSession, root: str, span: int = 7) -> DataFrame:
             "__has_before": F.lag(F.lit(1), span).over(w).isNotNull(),
         })
 
-    lagged = blocked_window(daily, ["country_id"], "snapshot_date", tiebreak, span, compute)
+    lagged = compute(daily, Window.partitionBy("country_id").orderBy(*order_columns("snapshot_date", tiebreak)))
     last = latest_per_key(
         lagged.withColumn("__o", F.struct(F.col("snapshot_date"), *[F.col(c) for c in tiebreak])),
         ["country_id"], "__o", ["new_cases_7d_avg", "__before", "__has_before"])

@@ -42,7 +42,7 @@ def int_fct_covid_daily(spark: SparkSession, root: str) -> DataFrame:
 def mart_country_latest(spark: SparkSession, root: str) -> DataFrame:
     """Latest state per area with ratios and ranks."""
     stg = stg_covid_countries(spark, root)
-    return models.mart_country_latest(models.fact(stg), models.dim_country(stg))
+    return models.mart_country_latest(models.daily_totals(stg), models.dim_country(stg))
 
 
 def mart_country_daily(spark: SparkSession, root: str) -> DataFrame:

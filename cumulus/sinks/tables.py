@@ -15,6 +15,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS = "_SUCCESS"
 
@@ -30,9 +31,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def _grouped(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Rows of one partition brought together, so it gets few files; Spark splits the large ones."""
+    return df.hint("rebalance", *[F.col(c) for c in partition_cols])
+
+
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Replace the partitions of ``path`` that ``df`` has rows for; keep all others."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_grouped(df, partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 
@@ -41,7 +47,7 @@ def ensure_table(df: DataFrame, path: str, partition_cols: list[str]) -> bool:
     spark = df.sparkSession
     if path_exists(spark, f"{path}/{SUCCESS}"):
         return False
-    df.write.mode("errorifexists").partitionBy(*partition_cols).parquet(path)
+    _grouped(df, partition_cols).write.mode("errorifexists").partitionBy(*partition_cols).parquet(path)
     return True
 
 

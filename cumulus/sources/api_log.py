@@ -40,6 +40,14 @@ def responses_once(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "api_responses").dropDuplicates(["response_id"])
 
 
+def parsed_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Logged responses with their payloads, once per response id.
+
+    Bodies are parsed where they are read, so none of them is shuffled.
+    """
+    return parse_payloads(read_table(spark, root, "api_responses")).drop("body").dropDuplicates(["response_id"])
+
+
 def parse_payloads(responses: DataFrame) -> DataFrame:
     """Add payload columns: ``is_object``, ``missing``, ``bad_measures``, ``valid`` and ``p``.
 
@@ -128,6 +136,6 @@ def last_run_wins(cands: DataFrame) -> DataFrame:
 
 def accepted_snapshot_rows(spark: SparkSession, root: str) -> DataFrame:
     """Raw snapshot rows from the fetch logs (the last accepted run winning)."""
-    parsed = parse_payloads(responses_once(spark, root))
+    parsed = parsed_responses(spark, root)
     validated = validate_runs(fetch_runs(spark, root), parsed)
     return last_run_wins(candidates(validated, parsed))

@@ -10,7 +10,7 @@ from cumulus.plans.landing_reports import refreshed_raw_rows
 from cumulus.plans.warehouse import raw_history
 from cumulus.schemas import RAW_COLUMNS, RAW_SCHEMA
 from cumulus.session import new_work_dir
-from cumulus.sinks.tables import latest_version
+from cumulus.sinks.tables import ensure_table, latest_version
 
 
 def _bag(df):
@@ -70,3 +70,27 @@ def test_landed_csv_keeps_names_and_one_file_a_day(spark):
     assert _bag(back.select(*RAW_COLUMNS)) == _bag(rows)
     assert len(back.inputFiles()) == len(days)
     assert len(RAW_SCHEMA.fields) == 17
+
+
+def test_compaction_rewrites_only_days_with_repeats(spark):
+    days = [dt.date(2025, 1, 1), dt.date(2025, 1, 2)]
+    rows = [(days[0], "a", *[None] * 15), (days[0], None, *[None] * 15), (days[1], None, *[None] * 15)]
+    stored = spark.createDataFrame(rows + rows[1:2], RAW_SCHEMA).withColumn("copies", F.lit(1).cast("long"))
+    path = f"{new_work_dir(spark, 'test-compaction')}/raw"
+    ensure_table(stored, path, ["snapshot_date"])
+    files = lambda: {f for f in spark.read.parquet(path).inputFiles()}
+    before = files()
+    for _ in range(2):
+        got = jobs.compact_repeats(spark, path).select("snapshot_date", "country", "copies")
+        assert _bag(got) == collections.Counter([(days[0], "a", 1), (days[0], None, 2), (days[1], None, 1)])
+    assert {f for f in before if "2025-01-02" in f} == {f for f in files() if "2025-01-02" in f}
+
+
+def test_refreshed_table_holds_every_source_and_the_view_shows_later_loads(spark, sf_small):
+    assert _bag(jobs.raw_history_refresh(spark, sf_small)) == _bag(refreshed_raw_rows(spark, sf_small))
+    work = new_work_dir(spark, "test-view")
+    jobs.refresh_warehouse(spark, sf_small, work)
+    before = spark.table(jobs.STAGING_VIEW).count()
+    late = spark.createDataFrame([(dt.date(2031, 1, 1), "late", *[None] * 15)], RAW_SCHEMA)
+    jobs.load_source_days(late, f"{work}/raw", "api")
+    assert spark.table(jobs.STAGING_VIEW).count() == before + 1

@@ -11,6 +11,8 @@ from cumulus.operators import keep_rows
 from cumulus.operators.ranking import rank_desc
 from cumulus.operators.series_models import isotonic_fit
 from cumulus.operators.windows import cumulative_to_delta, moving_average
+from cumulus.plans import models
+from cumulus.schemas import RAW_COLUMNS
 
 
 def _series(spark, seed=7):
@@ -36,6 +38,24 @@ def test_block_split_delta_equals_single_window(spark):
         assert sorted(blocked.collect(), key=str) == sorted(plain.collect(), key=str), block
 
 
+def test_many_unnamed_rows_of_a_day_equal_single_window(spark):
+    rnd = random.Random(5)
+    rows = [(dt.date(2025, 1, 1 + i % 2), rnd.choice([None, None, "a"]), rnd.choice([None, *range(-3, 5000, 7)]))
+            for i in range(600)]
+    raw = spark.createDataFrame(rows, "snapshot_date date, country string, cases long")
+    raw = raw.withColumn("cases", F.col("cases").cast("decimal(38,10)"))
+    stg = models.stage(raw.select("*", *[F.lit(None).cast("decimal(38,10)").alias(c) for c in RAW_COLUMNS[3:]]))
+    w = Window.partitionBy("country").orderBy("snapshot_date", "cases")
+    plain = stg.select("snapshot_date", "country", "cases", F.col("cases") - F.lag("cases").over(w))
+    got = models.fact(stg).select("date_id", "country_id", "cases", "new_cases")
+    assert sorted(got.collect(), key=str) == sorted(plain.collect(), key=str)
+    averages = models.mart_country_daily(models.fact(stg), models.dim_date(stg)).select("cases", "new_cases", "new_cases_7d_avg")
+    daily = models.fact(stg).select("country_id", "date_id", "cases", "new_cases")
+    last = Window.partitionBy("country_id").orderBy("date_id", "cases", F.col("new_cases").asc_nulls_first()).rowsBetween(-6, 0)
+    want = daily.select("cases", "new_cases", F.round(F.avg(F.col("new_cases").cast("decimal(19,0)")).over(last), 2).cast("decimal(38,2)"))
+    assert sorted(map(str, map(tuple, averages.collect()))) == sorted(map(str, map(tuple, want.collect())))
+
+
 def test_block_split_moving_average_equals_single_window(spark):
     df = _series(spark, seed=11)
     w = (Window.partitionBy("k").orderBy(F.col("d").asc_nulls_first(), F.col("v").asc_nulls_first())

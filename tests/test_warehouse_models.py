@@ -2,7 +2,7 @@
 
 import pytest
 
-from cumulus.plans import checks, checks_sql, reports, reports_sql, warehouse, warehouse_sql
+from cumulus.plans import checks, checks_sql, jobs, reports, reports_sql, warehouse, warehouse_sql
 from tests.compare import assert_same
 
 CASES = [
@@ -27,7 +27,7 @@ CASES = [
     (reports.active_consistency_report, reports_sql.ACTIVE_CONSISTENCY_REPORT_SQL, None),
     (reports.rate_consistency_report, reports_sql.RATE_CONSISTENCY_REPORT_SQL, None),
     (reports.staging_overflow_guard, reports_sql.STAGING_OVERFLOW_GUARD_SQL, None),
-    (reports.raw_dedup_compaction, reports_sql.RAW_DEDUP_COMPACTION_SQL, None),
+    (jobs.raw_dedup_compaction, reports_sql.RAW_DEDUP_COMPACTION_SQL, None),
     (reports.daily_row_counts, reports_sql.DAILY_ROW_COUNTS_SQL, None),
     (reports.revision_report, reports_sql.REVISION_REPORT_SQL, None),
     (reports.daily_area_ratios, reports_sql.DAILY_AREA_RATIOS_SQL, None),
