@@ -20,6 +20,7 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import xxhash
@@ -81,9 +82,14 @@ class EliasFano:
         upper = (keys >> 32) - self.first
         differs = np.diff(upper, prepend=0) != 0  # sorted keys come in runs with one upper part
         differs[:1] = True
-        runs, run = upper[differs], np.cumsum(differs) - 1
-        low, high = self._begins(runs)[run], self._begins(runs + 1)[run]
-        end, wanted = high.copy(), (keys & 0xFFFFFFFF).astype(np.uint32)
+        runs, run, starts = upper[differs], np.cumsum(differs) - 1, np.flatnonzero(differs)
+        lows, highs, wanted = self._begins(runs), self._begins(runs + 1), (keys & 0xFFFFFFFF).astype(np.uint32)
+        low, high, end = lows[run], highs[run], highs[run]
+        stops = np.r_[starts[1:], len(keys)]
+        for k in np.flatnonzero(stops - starts > 16):
+            own = slice(starts[k], stops[k])
+            low[own] += np.searchsorted(self.low[lows[k]:highs[k]], wanted[own])
+            high[own] = low[own]
         active = np.flatnonzero(low < high)
         while len(active):
             middle = (low[active] + high[active]) >> 1
@@ -112,7 +118,7 @@ class Level:
         self.lasts = np.array([p[1] for p in parts], dtype=np.int64)
         self.keys, self.counts, self.codes, self.starts, at = [], [], [], [], 0
         for first, _, size, path in parts:
-            data = np.memmap(path, dtype=np.uint8, mode="r")
+            data = np.asarray(np.memmap(path, dtype=np.uint8, mode="r"))
             cuts = data[:16].view("<i8")
             low, vector, zeros, counts, codes = np.split(data[16:], np.cumsum(
                 [4 * size, 8 * cuts[0], 8 * cuts[0] + 8, 4 * size]))
@@ -186,7 +192,7 @@ class Trie:
                     before[begins] = -1
                 known = (before >= 0) & (self.ids >= 0)
                 asked = np.where(known, before * self.words + self.ids, -1)
-            unique, back = np.unique(asked, return_inverse=True)
+            back, unique = pd.factorize(asked, sort=True)
             found = level.find(unique)
             if unique[0] < 0:
                 found[0][0], found[1][0], found[2][0] = -1, 0, 255
@@ -274,8 +280,9 @@ class NgramModel:
             if size:
                 yield _counted(waiting)
 
-        return self.docs.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")) \
-            .where(F.col("n") >= least)
+        # Tasks have combined their own counts, so combining once more before the shuffle would gain nothing.
+        return self.docs.mapInArrow(count, "key bigint, n bigint").repartition("key").groupBy("key") \
+            .agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
     def _encode_level(self, grams: DataFrame) -> tuple[str, ...]:
         levels, weights, tokens = self.levels, self.weights, self.tokens
