@@ -32,8 +32,9 @@ from cumulus.llm.joins import kept
 from cumulus.session import new_work_dir
 
 ORDER = 3
-#: Longer n-grams seen less often are left to their shorter parts.
-MIN_COUNT = 3
+#: Longer n-grams seen less often are left to their shorter parts. Most are seen once, and they carry
+#: much of what the model knows, so all are kept.
+MIN_COUNT = 1
 DISCOUNT = 0.75
 #: One part in so many, by the checksum of its id, is held out from training.
 FOLDS, HELD_OUT = 7, 2

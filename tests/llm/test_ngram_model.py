@@ -60,6 +60,14 @@ def test_next_word_probabilities_sum_to_one_at_most(corpus, spark):
         assert 0.85 < p <= 1.0001
 
 
+def test_ngrams_seen_once_count(spark):
+    model = ngram_model.NgramModel(spark.createDataFrame([("a b c",), ("d e f",), ("g b f",)], "text string"))
+    asked = spark.createDataFrame([(t,) for t in ("a b c", "a b f", "d e f", "d b f")], "text string")
+    score = {r.text: r.score for r in model.score(asked).collect()}
+    assert len(model.levels) == ngram_model.ORDER
+    assert score["a b c"] > score["a b f"] and score["d e f"] > score["d b f"]
+
+
 def model_end(model, spark, text):
     """log10 of the probability that ``text`` ends after its last word, from the same model."""
     levels, weights, tokens = model.levels, model.weights, model.tokens
