@@ -5,7 +5,9 @@ hold a line are counted. Lines on too large a share of them are boilerplate and
 go; a document that loses most of its words with them is rejected. Everything
 runs on Spark's own functions. Texts are compared by hash and exact copies
 count as one document, so a page stored a thousand times doesn't turn its own
-lines into boilerplate.
+lines into boilerplate. Nor do near copies: a frequent line must also be
+frequent among the texts that frequent lines don't mostly cover. A line found
+only on texts made up of such lines is thus taken for copied text and stays.
 """
 
 from __future__ import annotations
@@ -13,12 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm.joins import small_side
+from cumulus.llm.joins import kept, small_side
 
 SPACE, WORD = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 #: A line is boilerplate on more than this share of a host's documents, and at least so many.
 MAX_LINE_SHARE, MIN_LINE_DOCS = 0.01, 10
+#: Texts with this share of their words in frequent lines don't show that a line is boilerplate.
+MAX_COVERED_SHARE = 0.5
 #: A document is rejected if its words outside boilerplate lines are below this share.
 MIN_LEFT_SHARE = 0.5
 MIN_WORDS, MAX_REPEAT_SHARE = 50, 0.5
@@ -69,28 +73,53 @@ def text_measures(docs: DataFrame, text: str) -> DataFrame:
 
 
 def host_lines(docs: DataFrame, host: str, text: str) -> DataFrame:
-    """The distinct lines of each distinct text of a host: ``host``, ``text_hash``, ``line_hash``, ``line_words``."""
-    lines = F.array_distinct(F.transform(_lines(F.col(text)), normal_line))
-    exploded = docs.select(F.col(host).alias("host"), F.xxhash64(text).alias("text_hash"), F.explode(lines).alias("line"))
+    """The distinct lines of each distinct text of a host.
+
+    Columns are ``host``, ``text_hash``, ``text_words`` (those of all its
+    distinct lines), ``line_hash`` and ``line_words``.
+    """
+    texts = docs.select(F.col(host).alias("host"), F.xxhash64(text).alias("text_hash"),
+                        F.array_distinct(F.transform(_lines(F.col(text)), normal_line)).alias("lines"))
+    texts = texts.withColumn("text_words", F.regexp_count(F.array_join("lines", "\n"), F.lit(WORD)))
+    exploded = texts.select("host", "text_hash", "text_words", F.explode("lines").alias("line"))
     return exploded.where(F.col("line").rlike(WORD)).select(
-        "host", "text_hash", F.xxhash64("line").alias("line_hash"),
+        "host", "text_hash", "text_words", F.xxhash64("line").alias("line_hash"),
         F.regexp_count("line", F.lit(WORD)).alias("line_words")).distinct()
 
 
-def boilerplate_lines(lines: DataFrame, max_share: float = MAX_LINE_SHARE, min_docs: int = MIN_LINE_DOCS) -> DataFrame:
-    """``host`` and ``line_hash`` of the lines on over ``max_share`` of a host's documents and ``min_docs`` at least."""
+def frequent_lines(lines: DataFrame, max_share: float = MAX_LINE_SHARE, min_docs: int = MIN_LINE_DOCS) -> DataFrame:
+    """The lines on over ``max_share`` of a host's documents and ``min_docs`` at least.
+
+    Columns are ``host``, ``line_hash`` and ``docs``, the number of the host's documents.
+    """
     documents = lines.groupBy("host").agg(F.count_distinct("text_hash").alias("docs"))
     held = lines.groupBy("host", "line_hash").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs)
     return held.join(documents, held.host.eqNullSafe(documents.host)) \
-        .where(F.col("n") > max_share * F.col("docs")).select(held.host, "line_hash")
+        .where(F.col("n") > max_share * F.col("docs")).select(held.host, "line_hash", "docs")
+
+
+def boilerplate_lines(hits: DataFrame, max_share: float = MAX_LINE_SHARE, min_docs: int = MIN_LINE_DOCS) -> DataFrame:
+    """``host`` and ``line_hash`` of the frequent lines that stay frequent without the texts they mostly cover.
+
+    ``hits`` are the host's lines that are frequent, with ``docs``.
+    """
+    texts = hits.groupBy("host", "text_hash", "text_words", "docs").agg(
+        F.collect_list("line_hash").alias("line_hashes"), F.sum("line_words").alias("covered"))
+    others = texts.where(F.col("covered") < MAX_COVERED_SHARE * F.col("text_words"))
+    return others.select("host", "docs", F.explode("line_hashes").alias("line_hash")) \
+        .groupBy("host", "line_hash", "docs").agg(F.count("*").alias("n")) \
+        .where((F.col("n") >= min_docs) & (F.col("n") > max_share * F.col("docs"))).select("host", "line_hash")
 
 
 def _depletion(docs: DataFrame, host: str, text: str, max_share: float, min_docs: int) -> DataFrame:
     """For texts with boilerplate: ``host``, ``text_hash``, ``gone`` (hashes of those lines) and ``gone_words``."""
     lines = host_lines(docs, host, text)
-    found = small_side(boilerplate_lines(lines, max_share, min_docs))
-    hit = lines.join(found, lines.host.eqNullSafe(found.host) & (lines.line_hash == found.line_hash), "left_semi")
-    return hit.groupBy("host", "text_hash").agg(
+    frequent = small_side(frequent_lines(lines, max_share, min_docs))
+    hits = kept(lines.join(frequent, lines.host.eqNullSafe(frequent.host) & (lines.line_hash == frequent.line_hash))
+                .select(lines.host, "text_hash", "text_words", lines.line_hash, "line_words", "docs"))
+    found = small_side(boilerplate_lines(hits, max_share, min_docs))
+    gone = hits.join(found, hits.host.eqNullSafe(found.host) & (hits.line_hash == found.line_hash), "left_semi")
+    return gone.groupBy("host", "text_hash").agg(
         F.collect_set("line_hash").alias("gone"), F.sum("line_words").alias("gone_words"))
 
 

@@ -44,6 +44,23 @@ def test_frequent_lines_go_and_depleted_documents_fail(spark):
     assert all(out[200 + i].kept and out[200 + i].clean_text == copied for i in range(30))
 
 
+def test_near_copies_are_not_boilerplate(spark):
+    rng = random.Random(3)
+    fresh = lambda n: [f"w{rng.randrange(10**9):x}z" for _ in range(n)]
+    notice = " ".join(fresh(12))
+    rows = [(i, "h", "\n".join([" ".join(fresh(70)), notice])) for i in range(300)]
+    original = [fresh(20) for _ in range(5)]
+    for i in range(40):
+        lines = [list(line) for line in original]
+        if i:
+            lines[i % 5][i % 20] = f"changed{'abcdefgh'[i // 5]}"
+        rows.append((1000 + i, "h", "\n".join([*map(" ".join, lines), notice])))
+    out = line_quality.judge_documents(spark.createDataFrame(rows, "doc_id int, source string, text string")).collect()
+    assert len(out) == 340 and all(r.kept for r in out)
+    text = {i: t for i, _, t in rows}
+    assert all(r.clean_text == text[r.doc_id].rpartition("\n")[0] for r in out)
+
+
 def _groups(prints, distance):
     root = list(range(len(prints)))
 
