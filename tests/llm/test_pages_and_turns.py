@@ -48,13 +48,28 @@ def test_repeats_equal_a_plain_search():
 def test_pages_keep_their_rows(spark):
     rows = [(i, f"http://H{i % 2}.org/{i}" if i % 5 else None, ARTICLE if i % 3 else None, "old") for i in range(40)]
     pages = spark.createDataFrame([*rows, rows[1]], "page_id int, url string, html string, text string")
-    out = html_text.extract_main_text(pages, group_pages=4)
+    out = html_text.extract_main_text(pages)
     assert out.columns == ["page_id", "url", "text", "repeated_words"]
     assert sorted((r.page_id, r.text[:7]) for r in out.collect()) == sorted(
         (i, "A title" if html else "") for i, _, html, _ in [*rows, rows[1]])
     assert html_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_large_hosts_are_compared_whole(spark):
+    rng = random.Random(5)
+    fresh = lambda n: " ".join(f"w{rng.randrange(10**8)}" for _ in range(n))
+    pages = [f"<body><p>{fresh(9)}</p><p>{fresh(4)}</p></body>" for _ in range(1500)]
+    for _ in range(60):  # passages on two pages each
+        notice = fresh(8)
+        pages += [f"<body><p>{fresh(12)}</p><div>{notice}</div></body>" for _ in range(2)]
+    pages += [pages[-1]] * 700 + [f"<article>{fresh(5)}</article><p>{notice} {fresh(3)}</p>", None, ""]
+    rows = [(i, "http://h.org/x", p) for i, p in enumerate(pages)]
+    found = html_text.extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string").repartition(6))
+    want = html_text.main_texts(pages)
+    assert sum(n for _, n in want) == 8 * (120 + 700 + 1)
+    assert {r.page_id: (r.text, r.repeated_words) for r in found.collect()} == dict(enumerate(want))
+
+
 def test_longest_rule_decides(spark):
     rng = random.Random(6)
     hosts = ["Example.com", "www.example.com", "a.www.example.com", "notexample.com", "x.net", "net", "b.org", "com", ""]
