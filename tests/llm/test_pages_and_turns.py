@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cumulus.llm import chat_format, html_text, url_filter
 
@@ -70,6 +71,13 @@ def test_large_hosts_are_compared_whole(spark):
     assert {r.page_id: (r.text, r.repeated_words) for r in found.collect()} == dict(enumerate(want))
 
 
+def test_copies_of_a_page_stay_in_several_tasks(spark):
+    page = f"<body><p>{'some words of a page ' * 20}</p></body>"
+    pages = spark.range(0, 4000, 1, 8).select("id", F.lit("http://h.org/x").alias("url"), F.lit(page).alias("html"))
+    tasks = html_text.extract_main_text(pages).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in tasks) == 4000 and max(r["count"] for r in tasks) < 2000
+
+
 def test_longest_rule_decides(spark):
     rng = random.Random(6)
     hosts = ["Example.com", "www.example.com", "a.www.example.com", "notexample.com", "x.net", "net", "b.org", "com", ""]
