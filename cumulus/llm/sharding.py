@@ -127,9 +127,8 @@ def shuffle_into_shards(df: DataFrame, shards: int = SHARDS, seed: int = SEED,
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents dealt uniformly over 8 shards whose row counts differ by one at most."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     text = F.coalesce(F.col("text"), F.lit(""))
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
     return shuffle_into_shards(docs).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -1,4 +1,5 @@
 import os
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -69,6 +70,16 @@ def test_shards_are_exact_and_keep_all_rows(docs):
     assert sharding.shuffle_into_shards(docs.limit(0)).count() == 0
 
 
+def test_documents_are_dealt_with_their_texts(spark, sf_small, monkeypatch):
+    dealt, shuffle = [], sharding.shuffle_into_shards
+    monkeypatch.setattr(sharding, "shuffle_into_shards", lambda df: dealt.append(df.columns) or shuffle(df))
+    out = sharding.document_shards(spark, sf_small)
+    texts = spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id", "text").collect()
+    assert dealt == [["doc_id", "text"]]
+    assert sorted((r.doc_id, r.size, r.text_crc32) for r in out.collect()) == sorted(
+        (r.doc_id, len((r.text or "").encode()) + 1, zlib.crc32((r.text or "").encode())) for r in texts)
+
+
 def test_matrix_rows_sum_to_the_blocks_and_follow_the_uniform_law():
     rows, room = np.array([5, 0, 7, 4]), np.array([6, 6, 4])
     for seed in range(50):
