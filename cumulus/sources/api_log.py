@@ -27,6 +27,8 @@ from cumulus.sources.tables import read_table
 EXACT_PAYLOAD = T.StructType(
     [T.StructField("country", T.StringType())]
     + [T.StructField(f, RAW_DECIMAL) for f in MEASURE_FIELDS])
+#: Candidates for one day and area are ordered by these columns; the last one counts.
+RUN_ORDER = ["started_at", "run_id", "requested_at", "response_id"]
 TEXT_PAYLOAD = T.StructType([T.StructField(f, T.StringType()) for f in REQUIRED_FIELDS])
 
 
@@ -123,15 +125,20 @@ def candidates(validated: DataFrame, parsed: DataFrame) -> DataFrame:
         "run_id", "started_at", "requested_at", "response_id")
 
 
-def last_run_wins(cands: DataFrame) -> DataFrame:
-    """Keep, per snapshot day and area, the candidate of the latest-started run.
+def newest_candidates(cands: DataFrame) -> DataFrame:
+    """Keep, per snapshot day and area, the candidate of the latest-started run, with its ``RUN_ORDER``.
 
     Ties on the start go to the larger run id (then the later response). A
     map-side combined ``max`` aggregate, so a much-polled area is no burden.
     """
-    ordered = cands.withColumn("__o", F.struct("started_at", "run_id", "requested_at", "response_id"))
+    ordered = cands.withColumn("__o", F.struct(*RUN_ORDER))
     best = latest_per_key(ordered, ["snapshot_date", "country"], "__o", RAW_COLUMNS[2:])
-    return best.select(*RAW_COLUMNS)
+    return best.select(*RAW_COLUMNS, "__o.*")
+
+
+def last_run_wins(cands: DataFrame) -> DataFrame:
+    """The raw row of the latest-started run for each snapshot day and area."""
+    return newest_candidates(cands).select(*RAW_COLUMNS)
 
 
 def accepted_snapshot_rows(spark: SparkSession, root: str) -> DataFrame:

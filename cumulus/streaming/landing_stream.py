@@ -16,15 +16,16 @@ repeated it rewrites its own partitions. So restarts lose and repeat nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.plans import models
-from cumulus.schemas import LANDED_CSV_SCHEMA, RAW_COLUMNS
-from cumulus.sinks.tables import path_exists, replace_partitions
+from cumulus.schemas import LANDED_CSV_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from cumulus.sinks.tables import path_exists
+from cumulus.sinks.versions import BATCH, append_batch, current_rows, newest, same
 from cumulus.sources.landing import parse_lines, version_verdicts
 
-FILE, VERSION, BATCH = "landing_file", "landed_version", "batch_id"
+FILE, VERSION = "landing_file", "landed_version"
 
 
 class LandingPaths:
@@ -42,43 +43,20 @@ class LandingPaths:
         self.days = f"{root}/kpi_days"
 
 
-def _append(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
-    """Writes a batch's own partitions; a repeated batch writes the same ones again."""
-    replace_partitions(df.withColumn(BATCH, F.lit(batch_id)), path, [BATCH, *by])
-
-
-def _newest(log: DataFrame, key: str, version: str) -> DataFrame:
-    return log.groupBy(key).agg(F.max(version).alias(version))
-
-
-def _same(a: DataFrame, b: DataFrame, *columns: str) -> Column:
-    """Equality on ``columns``, a null being equal to a null."""
-    first, *rest = (a[c].eqNullSafe(b[c]) for c in columns)
-    for condition in rest:
-        first = first & condition
-    return first
-
-
-def _current(spark: SparkSession, rows: str, log: str, key: str, version: str) -> DataFrame:
-    """The rows of a table that its log names as the newest of their key."""
-    table, newest = spark.read.parquet(rows), _newest(spark.read.parquet(log), key, version)
-    return table.join(newest, _same(table, newest, key, version), "left_semi")
-
-
 def apply_batch(batch: DataFrame, batch_id: int, paths: LandingPaths, with_kpis: bool = False) -> None:
     """Load one micro-batch of landed lines (see the module description)."""
     parsed = parse_lines(batch)
     verdicts = version_verdicts(parsed, batch).persist()
     try:
-        _append(verdicts.where(~F.col("valid")).select("file_name", "landed_at", "bad_lines", "first_bad_line"),
+        append_batch(verdicts.where(~F.col("valid")).select("file_name", "landed_at", "bad_lines", "first_bad_line"),
                 paths.quarantine, batch_id)
-        valid = _newest(verdicts.where("valid"), "file_name", "landed_at")
+        valid = newest(verdicts.where("valid"), "file_name", "landed_at")
         if valid.isEmpty():
             return
         rows = parsed.join(valid, ["file_name", "landed_at"], "left_semi").select(
             *RAW_COLUMNS, F.col("file_name").alias(FILE), F.col("landed_at").alias(VERSION))
-        _append(rows, paths.raw, batch_id, ("snapshot_date",))
-        _append(valid.select(F.col("file_name").alias(FILE), F.col("landed_at").alias(VERSION)), paths.versions, batch_id)
+        append_batch(rows, paths.raw, batch_id, ("snapshot_date",))
+        append_batch(valid.select(F.col("file_name").alias(FILE), F.col("landed_at").alias(VERSION)), paths.versions, batch_id)
     finally:
         verdicts.unpersist()
     if with_kpis:
@@ -92,24 +70,24 @@ def _update_kpis(spark: SparkSession, paths: LandingPaths, batch_id: int) -> Non
     areas = stored.join(files, FILE, "left_semi").select("country").distinct()
     raw = loaded_raw_rows(spark, paths)
     columns = models.FACT_COLUMNS
-    fact = models.fact(models.stage(raw.join(areas, _same(raw, areas, "country"), "left_semi")))
+    fact = models.fact(models.stage(raw.join(areas, same(raw, areas, "country"), "left_semi")))
     touched = areas.withColumnRenamed("country", "country_id")
     earlier = spark.read.parquet(paths.areas).where(F.col(BATCH) < batch_id) if path_exists(spark, paths.areas) else None
-    _append(fact.select(*columns), paths.fact, batch_id)
+    append_batch(fact.select(*columns), paths.fact, batch_id)
     written = spark.read.parquet(paths.fact).where(F.col(BATCH) == batch_id)
     signed = written.select(*columns, F.lit(1).alias("sign"))
     if earlier is not None:
-        newest = _newest(earlier.join(touched, _same(earlier, touched, "country_id"), "left_semi"), "country_id", BATCH)
+        latest = newest(earlier.join(touched, same(earlier, touched, "country_id"), "left_semi"), "country_id", BATCH)
         old = spark.read.parquet(paths.fact)
-        before = old.join(newest, _same(old, newest, "country_id", BATCH), "left_semi")
+        before = old.join(latest, same(old, latest, "country_id", BATCH), "left_semi")
         signed = signed.unionByName(before.select(*columns, F.lit(-1).alias("sign")))
     changed = signed.groupBy(*columns).agg(F.sum("sign").alias("sign")).where("sign <> 0").select("date_id").distinct()
-    _append(changed, paths.changed, batch_id)
-    _append(touched, paths.areas, batch_id)
+    append_batch(changed, paths.changed, batch_id)
+    append_batch(touched, paths.areas, batch_id)
     days = spark.read.parquet(paths.changed).where(F.col(BATCH) == batch_id).select("date_id")
-    current = _current(spark, paths.fact, paths.areas, "country_id", BATCH).select(*columns)
-    _append(models.daily_kpis(current.join(days, "date_id", "left_semi")), paths.kpis, batch_id)
-    _append(days.withColumnRenamed("date_id", "snapshot_date"), paths.days, batch_id)
+    current = current_rows(spark, paths.fact, paths.areas, "country_id", BATCH, fact.schema)
+    append_batch(models.daily_kpis(current.join(days, "date_id", "left_semi")), paths.kpis, batch_id)
+    append_batch(days.withColumnRenamed("date_id", "snapshot_date"), paths.days, batch_id)
 
 
 def run_landing_ingest(spark: SparkSession, source: str, paths: LandingPaths, checkpoint: str,
@@ -122,10 +100,11 @@ def run_landing_ingest(spark: SparkSession, source: str, paths: LandingPaths, ch
 
 
 def loaded_raw_rows(spark: SparkSession, paths: LandingPaths) -> DataFrame:
-    """The raw rows loaded so far (17 raw columns)."""
-    return _current(spark, paths.raw, paths.versions, FILE, VERSION).select(*RAW_COLUMNS)
+    """The raw rows loaded so far (17 raw columns); none before the first valid version."""
+    return current_rows(spark, paths.raw, paths.versions, FILE, VERSION, RAW_SCHEMA)
 
 
 def maintained_kpis(spark: SparkSession, paths: LandingPaths) -> DataFrame:
-    """The daily KPIs maintained over the loaded landed rows."""
-    return _current(spark, paths.kpis, paths.days, "snapshot_date", BATCH).select(*models.KPI_COLUMNS)
+    """The daily KPIs maintained over the loaded landed rows; none before the first valid version."""
+    empty = models.daily_kpis(models.fact(models.stage(spark.createDataFrame([], RAW_SCHEMA))))
+    return current_rows(spark, paths.kpis, paths.days, "snapshot_date", BATCH, empty.schema)

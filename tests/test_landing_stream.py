@@ -38,3 +38,11 @@ def test_files_of_one_day_and_relanded_files_in_separate_batches(spark):
     assert sorted((r.snapshot_date.day, r.country, int(r.cases)) for r in rows.collect()) == [(2, "X", 11), (2, "Z", 7), (3, "X", 12)]
     assert _bag(ls.maintained_kpis(spark, paths)) == _bag(models.daily_kpis(models.fact(models.stage(rows))))
     assert spark.read.parquet(paths.quarantine).count() == 1
+
+
+def test_nothing_is_loaded_before_the_first_valid_version(spark):
+    paths = ls.LandingPaths(new_work_dir(spark, "test-empty-stream"))
+    for _ in range(2):
+        assert ls.loaded_raw_rows(spark, paths).count() == 0
+        assert ls.maintained_kpis(spark, paths).count() == 0
+        ls.apply_batch(spark.createDataFrame(_version("a", "2025-03-02", 1, [("X", "oops")]), LANDED_CSV_SCHEMA), 0, paths, True)
