@@ -156,9 +156,16 @@ def refresh_warehouse(spark: SparkSession, root: str, work: str) -> DataFrame:
     """
     raw_path = f"{work}/raw"
     refresh_raw_table(spark, root, raw_path)
-    spark.sql(f"CREATE OR REPLACE VIEW {STAGING_VIEW} AS {staging_view_sql(raw_path)}")
-    stg = spark.table(STAGING_VIEW)
-    tables = f"{work}/tables"
+    publish_staging_view(spark, raw_path, STAGING_VIEW)
+    return publish_models(spark.table(STAGING_VIEW), f"{work}/tables")
+
+
+def publish_models(stg: DataFrame, tables: str) -> DataFrame:
+    """Build both dimensions and the fact from staging, check them, then publish the marts.
+
+    The marts keep their previous versions unless all nine checks pass. Returns the check report.
+    """
+    spark = stg.sparkSession
     publish(models.dim_country(stg), tables, "int_dim_country")
     publish(models.dim_date(stg), tables, "int_dim_date")
     publish(models.fact(stg), tables, "int_fct_covid_daily")
@@ -179,6 +186,25 @@ def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh_warehouse(spark, root, new_work_dir(spark, "warehouse"))
 
 
+def publish_staging_view(spark: SparkSession, raw_path: str, name: str) -> None:
+    """Publish staging over the raw table as a view that stores nothing.
+
+    Every session of the application can query it. The view lists the table's
+    days at each read, so later loads and replaced days show without defining it again.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {staging_view_sql(raw_path)}")
+
+
+def staging_view_reload(spark: SparkSession, root: str) -> DataFrame:
+    """What the view shows that was published over the stored history, after the fetched and landed days were loaded."""
+    work = new_work_dir(spark, "staging-view")
+    raw_path, name = f"{work}/raw", f"{STAGING_VIEW}_{work.rsplit('-', 1)[-1]}"
+    ensure_raw_table(spark, raw_path, raw_history(spark, root))
+    publish_staging_view(spark, raw_path, name)
+    refresh_raw_table(spark, root, raw_path)
+    return spark.table(name)
+
+
 # ---------------------------------------------------------------- incremental merges
 
 def area_bucket(col: str = "country_id"):

@@ -31,10 +31,11 @@ from cumulus.schemas import (
 FACT_TIEBREAK = ["cases", "deaths", "recovered", "tests", "active", "critical"] + RATE_COLUMNS
 
 
-def stage(raw: DataFrame) -> DataFrame:
+def stage(raw: DataFrame, *keep: str) -> DataFrame:
     """Typed staging at the raw grain: counts rounded to whole numbers.
 
     No row is filtered or de-duplicated and area names are kept as given.
+    Columns named in ``keep`` are passed on.
     A people-per-event figure beyond 32 bits raises rather than turning NULL.
     """
     exprs = {"snapshot_date": F.col("snapshot_date").cast("date"),
@@ -42,7 +43,7 @@ def stage(raw: DataFrame) -> DataFrame:
     exprs.update({c: round_to_long(c) for c in LONG_COUNTS})
     exprs.update({c: F.col(c).cast(RAW_DECIMAL) for c in RATE_COLUMNS})
     exprs.update({c: round_to_int(c) for c in INT_COUNTS})
-    return raw.select(*[exprs[c].alias(c) for c in STAGED_COLUMNS])
+    return raw.select(*[exprs[c].alias(c) for c in STAGED_COLUMNS], *keep)
 
 
 def dim_country(stg: DataFrame) -> DataFrame:
@@ -61,11 +62,11 @@ def dim_date(stg: DataFrame) -> DataFrame:
         iso_weekday(d).alias("day_of_week"), year_month_label(d).alias("year_month"))
 
 
-def daily_totals(stg: DataFrame) -> DataFrame:
-    """The fact's rows without deltas, for models that need no other row of an area."""
+def daily_totals(stg: DataFrame, *keep: str) -> DataFrame:
+    """The fact's rows without deltas, for models that need no other row of an area, and the columns in ``keep``."""
     return stg.select(
         F.col("snapshot_date").alias("date_id"), F.col("country").alias("country_id"),
-        "cases", "deaths", "recovered", "active", "critical", "tests", *RATE_COLUMNS)
+        "cases", "deaths", "recovered", "active", "critical", "tests", *RATE_COLUMNS, *keep)
 
 
 def unnamed_blocks(day: str) -> dict[str, Column]:

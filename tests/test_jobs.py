@@ -94,3 +94,15 @@ def test_refreshed_table_holds_every_source_and_the_view_shows_later_loads(spark
     late = spark.createDataFrame([(dt.date(2031, 1, 1), "late", *[None] * 15)], RAW_SCHEMA)
     jobs.load_source_days(late, f"{work}/raw", "api")
     assert spark.table(jobs.STAGING_VIEW).count() == before + 1
+
+
+def test_another_session_reads_later_days_through_the_unchanged_view(spark, sf_small):
+    path = f"{new_work_dir(spark, 'test-view')}/raw"
+    jobs.ensure_raw_table(spark, path, raw_history(spark, sf_small))
+    jobs.publish_staging_view(spark, path, "staging_for_test")
+    other = spark.newSession()
+    assert other.table("staging_for_test").count() == raw_history(spark, sf_small).count()
+    jobs.refresh_raw_table(spark, sf_small, path)
+    want = _bag(models.stage(refreshed_raw_rows(spark, sf_small)))
+    assert _bag(other.table("staging_for_test")) == want == _bag(jobs.staging_view_reload(spark, sf_small))
+    spark.sql("DROP VIEW staging_for_test")
