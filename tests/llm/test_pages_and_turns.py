@@ -1,4 +1,5 @@
 import random
+import time
 
 import numpy as np
 import pytest
@@ -20,6 +21,28 @@ def test_article_text_without_furniture():
     assert text == "A title\nFirst part of it © €5\na < b\nInner\nrest\n1 2\nEnd"
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<article><ul><li class="share">x<li>two</ul><p>rest</p></article>', "two\nrest"),
+    ('<article><ul><li class="share">x<ul><li>y</li></ul>z</li><li>two</li></ul>rest</article>', "two\nrest"),
+    ('<article><ul><li>one<li class="share">x</ul><p>rest</article>', "one\nrest"),
+    ('<article><table><tr><td class="ad">x<td>1<tr class="ad"><td>y<tr><td>2</table>rest</article>', "1\n2\nrest"),
+    ('<article><dl><dt class="promo">x<dd>one</dl>rest</article>', "one\nrest"),
+    ('<article class="post comments-open"><p>all</p><article class="comment-body">no</article></article>', "all"),
+    ('<article>text</article><article class="comment">no</article>', "text"),
+    ('<article><p title="5" tall">one</p><a href=x>two</a></article>', "one\ntwo"),
+    ("<article>kept <b", "kept"),
+])
+def test_elements_that_are_never_closed_keep_what_follows(page, text):
+    assert html_text.main_texts([page])[0][0] == text
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<!", "<a '", "<script ", '<a "x>', "<p", "<li class=ad>", "</ul>"])
+def test_very_long_broken_pages_take_little_time(piece):
+    start = time.process_time()
+    html_text.page_blocks(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 5
+
+
 def test_unmarked_pages_lose_what_their_host_repeats():
     rng = random.Random(2)
     fresh = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
