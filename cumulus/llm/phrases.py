@@ -5,9 +5,10 @@ four columns, padded where its piece of text ends. A phrase occurs as often as
 windows begin with it, so one Spark ROLLUP over the window columns, which sums
 ever shorter prefixes, gives the count of every phrase of one to four words.
 
-A window is padded from the first pair of words that is too rare for any phrase
-to hold it. Such pairs are told by a bitmap of fixed size that marks every pair
-frequent enough and, by chance, a few others; those change no count that is used.
+A window is padded from the first word with which it is too rare to be a phrase,
+so that what is shuffled stays small. Pairs and groups of three words that are
+frequent enough are marked in bitmaps of fixed size, together with, by chance, a
+few others; those change no count that is used.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ from cumulus.llm.joins import kept
 
 LONGEST, MIN_COUNT, COVERED_PERCENT, PHRASES = 4, 30, 80, 2000
 NO_LANGUAGE = "und"
-#: Bits of the map of pairs, and of each part of it that one task fills.
-MAP_BITS, PART_BITS = 1 << 27, 1 << 20
+#: Groups of words are counted in this many parts of so many counters, which a map has so many bits for.
+PARTS, COUNTERS, MAP_BITS = 1 << 10, 1 << 20, 1 << 17
 #: Bytes of text that a task takes apart at once.
 CHUNK_BYTES = 8 << 20
 _END = b"\xff"
@@ -64,39 +65,96 @@ def _numbered(words: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
     return np.fromiter(map(numbers.__getitem__, words), dtype=np.int64, count=len(words)), list(numbers)
 
 
-def _pair_keys(language: str, ids: np.ndarray, names: list[bytes]) -> np.ndarray:
-    """A 64-bit key for each word and the next one, the same in all tasks."""
+def _group_keys(language: str, ids: np.ndarray, names: list[bytes]) -> list[np.ndarray]:
+    """For groups of 2 and 3 words, a 64-bit key of the one at each position, the same in all tasks.
+
+    Positions too near the end for a group lie before an end mark and have some key.
+    """
     seed = xxhash.xxh32_intdigest(language.encode())
-    hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in names), dtype=np.uint64, count=len(names))
-    first = (hashes ^ (hashes >> np.uint64(29))) * _FACTOR
-    return (first[ids[:-1]] + hashes[ids[1:]]).view(np.int64)
+    hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in names), dtype=np.uint64, count=len(names))[ids]
+    keys, out = hashes, []
+    for k in range(1, LONGEST - 1):
+        keys = (keys ^ (keys >> np.uint64(29))) * _FACTOR + np.roll(hashes, -k)
+        out.append(keys)
+    return out
+
+
+def _reach(ids: np.ndarray, keys: list[np.ndarray], maps: list[np.ndarray]) -> np.ndarray:
+    """How many words from each position on may belong to one phrase; 0 at an end mark.
+
+    ``maps`` tells the pairs, then the groups of three, that are frequent. A
+    longer group may be so only if all groups of those sizes in it are.
+    """
+    reach = np.minimum(ids, 1)
+    for size in range(2, LONGEST + 1):
+        after = np.append(reach[1:], 0)
+        possible = (reach == size - 1) & (after >= size - 1)
+        if size - 2 < len(maps):
+            part, bit = _slots(keys[size - 2])
+            place = part * MAP_BITS + bit % MAP_BITS
+            possible &= (maps[size - 2][place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+        reach[possible] = size
+    return reach
+
+
+def _slots(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The part that counts each key, and its counter there."""
+    slots = (keys >> np.uint64(34)).astype(np.int64)
+    return slots // COUNTERS, slots % COUNTERS
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """32-bit numbers byte by byte, first the lowest of each; small ones leave zeros that compress well."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(4, -1).T).view("<u4").reshape(-1).astype(np.int64)
 
 
-def frequent_pairs(docs: DataFrame, min_count: int) -> np.ndarray:
-    """A bitmap that marks, by key, every pair of neighbouring words with ``min_count`` occurrences in its language.
+def frequent_groups(docs: DataFrame, min_count: int, maps: list) -> np.ndarray:
+    """A bitmap that marks every group of words with ``min_count`` occurrences in its language.
 
-    ``docs`` has the columns ``lang`` and ``text``. The pairs are counted over
-    all texts; the bitmap has a fixed size, so it may mark rarer pairs too.
+    ``docs`` has the columns ``lang`` and ``text``; ``maps`` are the broadcast
+    bitmaps of smaller groups, from pairs on. Groups are counted by key over all
+    texts, in a fixed number of counters, so the bitmap may mark rarer ones too.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = [m.value for m in maps]
         for language, words in _words_by_language(batches):
             ids, names = _numbered(words)
-            inside = (ids[:-1] > 0) & (ids[1:] > 0)
-            keys, n = np.unique(_pair_keys(language, ids, names)[inside], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["pair", "n"])
-
-    def mark(key: tuple, rows: pa.Table) -> pa.Table:
-        bits = np.zeros(PART_BITS, dtype=bool)
-        bits[rows.column("bit").to_numpy()] = True
-        return pa.table({"part": [key[0].as_py()], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
-
-    slot = F.pmod("pair", F.lit(MAP_BITS))
-    frequent = docs.mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")) \
-        .where(F.col("n") >= min_count).select(F.floor(slot / PART_BITS).alias("part"),
-                                               (slot % PART_BITS).cast("int").alias("bit")).distinct()
-    bitmap = np.zeros((MAP_BITS // PART_BITS, PART_BITS // 8), dtype=np.uint8)
-    for row in frequent.groupBy("part").applyInArrow(mark, "part bigint, bits binary").collect():
+            keys = _group_keys(language, ids, names)
+            part, counter = _slots(keys[len(known)][_reach(ids, keys, known) >= len(known) + 2])
+            places, n = np.unique(part * COUNTERS + counter, return_counts=True)
+            cuts = np.searchsorted(places, np.arange(PARTS + 1) * COUNTERS)
+            filled = np.flatnonzero(np.diff(cuts))
+            gaps = [np.diff(places[a:b], prepend=p * COUNTERS) for p, a, b in zip(filled, cuts[filled], cuts[filled + 1])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(filled), pa.array(map(_planes, gaps), pa.binary()),
+                 pa.array((_planes(n[a:b]) for a, b in zip(cuts[filled], cuts[filled + 1])), pa.binary())],
+                names=["part", "gaps", "n"])
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def marked(part: int) -> pa.RecordBatch:
+            bits = np.packbits((counters >= min_count).reshape(-1, MAP_BITS).any(axis=0), bitorder="little")
+            return pa.RecordBatch.from_arrays([pa.array([part]), pa.array([bits.tobytes()])], names=["part", "bits"])
+
+        current, counters = None, np.zeros(COUNTERS, dtype=np.int64)
+        for batch in batches:
+            for part, gaps, n in zip(*(c.to_pylist() for c in batch.columns)):
+                if part != current:
+                    if current is not None:
+                        yield marked(current)
+                    current = part
+                    counters[:] = 0
+                counters[np.cumsum(_from_planes(gaps))] += _from_planes(n)
+        if current is not None:
+            yield marked(current)
+
+    counted = docs.mapInArrow(count, "part bigint, gaps binary, n binary").repartition("part").sortWithinPartitions("part")
+    bitmap = np.zeros((PARTS, MAP_BITS // 8), dtype=np.uint8)
+    for row in counted.mapInArrow(mark, "part bigint, bits binary").collect():
         bitmap[row.part] = np.frombuffer(row.bits, dtype=np.uint8)
     return bitmap.reshape(-1)
 
@@ -105,23 +163,19 @@ def lead_windows(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """For each language, its windows ``w1`` to ``w4`` with their number of occurrences ``n``.
 
     Every word leads one window. An empty string stands for the columns past the
-    end of a piece of text, or past a pair of words with under ``min_count`` occurrences.
+    end of a piece of text, or past the words that a phrase with ``min_count`` occurrences can have there.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(frequent_pairs(docs, min_count))
+    maps: list = []
+    for _ in range(2, LONGEST):
+        maps.append(docs.sparkSession.sparkContext.broadcast(frequent_groups(docs, min_count, maps)))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = shared.value
+        known = [m.value for m in maps]
         for language, words in _words_by_language(batches):
             ids, names = _numbered(words)
-            slot = _pair_keys(language, ids, names) % MAP_BITS
-            goes_on = (bitmap[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool) & (ids[1:] > 0)
-            at, columns = np.flatnonzero(ids), []
-            within = np.ones(len(at), dtype=bool)
-            for k in range(LONGEST):
-                if k:
-                    last = np.minimum(at + k, len(goes_on)) - 1
-                    within = within & goes_on[last]
-                columns.append(np.where(within, ids[np.minimum(at + k, len(ids) - 1)], 0))
+            reach = _reach(ids, _group_keys(language, ids, names), known)
+            at = np.flatnonzero(reach)
+            columns = [np.where(reach[at] > k, ids[np.minimum(at + k, len(ids) - 1)], 0) for k in range(LONGEST)]
             starts, start = np.unique(columns[0] * len(names) + columns[1], return_inverse=True)
             rests, rest = np.unique(columns[2] * len(names) + columns[3], return_inverse=True)
             distinct, n = np.unique(start * len(rests) + rest, return_counts=True)
