@@ -13,7 +13,9 @@ import os
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -24,6 +26,18 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Words that each task puts forward, and words that the shared table holds.
 TASK_WORDS, TABLE_WORDS = 8192, 65_536
 TOKEN_LIMIT = 512
+#: Bytes of text whose words a worker holds at once.
+SLICE_BYTES = 2_000_000
+
+
+def slices(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that each holds some ``SLICE_BYTES`` of text, or one longer text."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy().astype(np.int64)
+        part = np.cumsum(sizes) // SLICE_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+        for first, end in zip(cuts, cuts[1:]):
+            yield batch.slice(first, end - first)
 
 
 def frequent_words(docs: DataFrame, text: str = "text", task_words: int = TASK_WORDS,
@@ -36,7 +50,7 @@ def frequent_words(docs: DataFrame, text: str = "text", task_words: int = TASK_W
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[bytes] = Counter()
-        for batch in batches:
+        for batch in slices(batches, 0):
             for value in batch.column(0).cast(pa.binary()).to_pylist():
                 if value:
                     seen.update(tokens.spaced_words(value))
@@ -57,7 +71,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text", outpu
 
     No begin, end or padding tokens are counted; special strings inside a text
     count as the tokenizer treats them by default. A null or empty text has 0
-    tokens. An existing column named ``output`` is replaced.
+    tokens. Repeated rows get equal counts and no rows give none. An existing
+    column named ``output`` is replaced.
     """
     spark = docs.sparkSession
     words = frequent_words(docs, text)
@@ -69,7 +84,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text", outpu
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _worker_lengths(tokenizer_path, table)
-        for batch in batches:
+        for batch in slices(batches, at):
             n = counter.count(batch.column(at).cast(pa.binary()).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(n, pa.int64())], names=[*batch.schema.names, output])
