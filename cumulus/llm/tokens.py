@@ -59,14 +59,17 @@ def _look_up(cache: dict, texts: list[list[bytes] | None], learn: Callable[[list
     """What ``cache`` has for each word of each text, after ``learn`` has added what it lacked."""
     get = cache.get
     found = [None if words is None else list(map(get, words)) for words in texts]
-    lacking = [k for k, values in enumerate(found) if values is not None and None in values]
+    lacking = {k: list(compress(range(len(values)), map(not_, values)))
+               for k, values in enumerate(found) if values is not None and None in values}
     new = set()
-    for k in lacking:
-        new.update(compress(texts[k], map(not_, found[k])))
+    for k, places in lacking.items():
+        new.update(map(texts[k].__getitem__, places))
     if new:
         learn(list(new))
-    for k in lacking:
-        found[k] = list(map(get, texts[k]))
+    for k, places in lacking.items():
+        words, values = texts[k], found[k]
+        for i in places:
+            values[i] = get(words[i])
     return found
 
 
@@ -101,18 +104,26 @@ class WordIds:
                 start = end
 
     def _learn(self, new: list[bytes]) -> None:
-        plain, other = {}, []
+        whole, plain, other = {}, {}, []
         for word in new:
             text = word.decode()
-            if text.isascii() or max(text) < "Ā":
-                plain[word] = _LOWER_CASE_PRETOKEN.findall(text.lower())
-            else:
+            if not (text.isascii() or max(text) < "Ā"):
                 other.append(word)
+                continue
+            text = text.lower()
+            if text.isalpha():
+                whole[word] = text
+            elif text[:-1].isalpha() and text[-1] in ".,":
+                plain[word] = text[:-1], text[-1]
+            else:
+                plain[word] = _LOWER_CASE_PRETOKEN.findall(text)
         if len(self.pretokens) > self.max_entries:
             self.pretokens.clear()
-        unknown = {p for parts in plain.values() for p in parts} - self.pretokens.keys()
-        self._learn_pretokens(list(unknown))
+        unknown = {p for parts in plain.values() for p in parts}
+        unknown.update(whole.values())
         known = self.pretokens
+        self._learn_pretokens(list(unknown - known.keys()))
+        self.words.update(zip(whole, map(known.__getitem__, whole.values())))
         for word, parts in plain.items():
             self.words[word] = b"".join([known[p] for p in parts])
         self.words.update(zip(other, (i.tobytes() for i in self._encode([w.decode() for w in other]))))
@@ -135,7 +146,7 @@ class WordLengths:
     the space before it; words outside it are encoded once per worker.
     """
 
-    def __init__(self, path: str, frequent: dict[bytes, int] | None = None, max_entries: int = 700_000):
+    def __init__(self, path: str, frequent: dict[bytes, int] | None = None, max_entries: int = 500_000):
         self.tokenizer = load_tokenizer(path)
         self.special = _special_strings(self.tokenizer)
         self.frequent = frequent or {}
