@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from cumulus.operators.quality import CHECK_REPORT_SCHEMA
 from cumulus.operators.windows import latest_per_key, null_safe_on
@@ -19,11 +19,12 @@ from cumulus.plans import checks, models
 from cumulus.plans.warehouse import raw_history
 from cumulus.schemas import RAW_COLUMNS, RAW_SCHEMA
 from cumulus.session import new_work_dir
-from cumulus.sinks.tables import ensure_table, publish, read_published, replace_partitions
+from cumulus.sinks.tables import ensure_table, path_exists, publish, read_published, replace_partitions
+from cumulus.sinks.versions import BATCH, append_batch, current_rows
 from cumulus.sources.api_log import accepted_snapshot_rows
 from cumulus.sources.landing import landed_snapshot_rows
 
-SOURCE = "source"
+SOURCE, LOAD = "source", "load"
 BUCKET = "area_bucket"
 BUCKETS = 64
 COPIES = "copies"
@@ -217,49 +218,92 @@ def new_rows(spark: SparkSession, root: str) -> DataFrame:
     return accepted_snapshot_rows(spark, root).unionByName(landed_snapshot_rows(spark, root))
 
 
-def merge_fact(spark: SparkSession, root: str, work: str) -> tuple[str, DataFrame]:
-    """Build the fact from the history, then merge the new rows by area.
+class MergedTables:
+    """Raw rows, facts and KPIs that only change where the loaded rows do.
 
-    Only areas with new rows are recomputed, from all their raw rows, as a new
-    day also changes the deltas of later ones. Their buckets are rewritten with
-    the other areas' rows as they were. Returns the fact path and the dates
-    whose fact rows changed.
+    All three only gain rows under a batch of their own (see ``sinks.versions``).
+    The log of the raw table is written last, so a merge that stops halfway is
+    simply done again.
     """
-    raw_path, fact_path = f"{work}/raw", f"{work}/fact"
-    ensure_raw_table(spark, raw_path, raw_history(spark, root))
-    fact0 = models.fact(models.stage(raw_history(spark, root))).withColumn(BUCKET, area_bucket())
-    ensure_table(fact0, fact_path, [BUCKET])
-    areas_path = f"{work}/touched_areas"
-    (new_rows(spark, root).select(F.col("country").alias("country_id")).distinct()
-     .write.mode("overwrite").parquet(areas_path))
-    areas = spark.read.parquet(areas_path)
-    load_source_days(accepted_snapshot_rows(spark, root), raw_path, "api")
-    load_source_days(landed_snapshot_rows(spark, root), raw_path, "landing")
-    stg = models.stage(read_raw(spark, raw_path))
-    recomputed_path = f"{work}/fact_recomputed"
-    (models.fact(stg.join(areas, stg["country"].eqNullSafe(areas["country_id"]), "left_semi"))
-     .write.mode("overwrite").parquet(recomputed_path))
-    recomputed = spark.read.parquet(recomputed_path)
-    stored = spark.read.parquet(fact_path).join(areas.select(area_bucket().alias(BUCKET)).distinct(), BUCKET, "left_semi")
-    same_area = null_safe_on(stored, areas, ["country_id"])
-    # Dates whose fact rows changed: rows that the old and the new version do not hold equally often.
-    cols = models.FACT_COLUMNS
-    both = (recomputed.select(*cols, F.lit(1).alias("n"))
-            .unionByName(stored.join(areas, same_area, "left_semi").select(*cols, F.lit(-1).alias("n"))))
-    changed = both.groupBy(*cols).agg(F.sum("n").alias("n")).where("n <> 0").select("date_id").distinct()
-    changed_path = f"{work}/changed_dates"
-    changed.write.mode("overwrite").parquet(changed_path)
-    staged = f"{work}/fact_staged"
-    (recomputed.select(*cols).unionByName(stored.join(areas, same_area, "left_anti").select(*cols))
-     .withColumn(BUCKET, area_bucket()).write.mode("overwrite").parquet(staged))
-    replace_partitions(spark.read.parquet(staged), fact_path, [BUCKET])
-    return fact_path, spark.read.parquet(changed_path)
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+
+    def _rows(self, table: str, key: str, columns: StructType) -> DataFrame:
+        path = f"{self.folder}/{table}"
+        return current_rows(self.spark, path, f"{path}_log", key, BATCH, columns)
+
+    def raw(self) -> DataFrame:
+        """The raw rows with the day and source that they were loaded as."""
+        return self._rows("raw", LOAD, StructType([*RAW_SCHEMA.fields, StructField(LOAD, StringType())]))
+
+    def fact(self) -> DataFrame:
+        return self._rows("fact", "country_id", self._models()[0].schema)
+
+    def kpis(self) -> DataFrame:
+        return self._rows("kpis", "snapshot_date", self._models()[1].schema)
+
+    def _models(self) -> tuple[DataFrame, DataFrame]:
+        fct = models.fact(models.stage(self.spark.createDataFrame([], RAW_SCHEMA)))
+        return fct, models.daily_kpis(fct)
+
+    def _staged(self, df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{self.folder}/staged/{name}")
+        return self.spark.read.parquet(f"{self.folder}/staged/{name}")
+
+    def merge(self, rows: DataFrame, sources: list[str]) -> DataFrame:
+        """Make ``rows`` all that the given sources hold; returns the areas that this touched.
+
+        Stored rows and new ones are compared, so unchanged input touches nothing,
+        and an area or day that is no longer there leaves all tables. All facts of a
+        touched area are computed anew, as a day also changes the next one's deltas.
+        """
+        path, log = f"{self.folder}/raw", f"{self.folder}/raw_log"
+        batch = 1 + (self.spark.read.parquet(log).agg(F.max(BATCH)).first()[0] if path_exists(self.spark, log) else 0)
+        load = F.concat_ws("/", SOURCE, "snapshot_date").alias(LOAD)
+        new, stored = self._staged(rows.select(*RAW_COLUMNS, load), f"{batch}-rows"), self.raw()
+        old = stored.where(F.substring_index(LOAD, "/", 1).isin(sources))
+        changes = self._staged(_differing(new, old).select(LOAD, F.col("country").alias("country_id")).distinct(), f"{batch}-changes")
+        areas = changes.select("country_id").distinct()
+        if changes.isEmpty():
+            return areas
+        loads = changes.select(LOAD).distinct()
+        changed = new.join(loads, LOAD, "left_semi").select(*RAW_COLUMNS, LOAD)
+        after = stored.join(loads, LOAD, "left_anti").select(*changed.columns).unionByName(changed)
+        touched = after.join(areas, after["country"].eqNullSafe(areas["country_id"]), "left_semi")
+        facts, before = self._staged(models.fact(models.stage(touched)), f"{batch}-facts"), self.fact()
+        own = null_safe_on(before, areas, ["country_id"])
+        days = self._staged(_differing(facts, before.join(areas, own, "left_semi")).select("date_id").distinct(), f"{batch}-days")
+        current = before.join(areas, own, "left_anti").unionByName(facts)
+        append_batch(models.daily_kpis(current.join(days, "date_id", "left_semi")), f"{self.folder}/kpis", batch)
+        append_batch(facts, f"{self.folder}/fact", batch)
+        append_batch(changed, path, batch)
+        append_batch(days.withColumnRenamed("date_id", "snapshot_date"), f"{self.folder}/kpis_log", batch)
+        append_batch(areas, f"{self.folder}/fact_log", batch)
+        append_batch(loads, log, batch)
+        return areas
+
+
+def _differing(a: DataFrame, b: DataFrame) -> DataFrame:
+    """The rows that two tables of the same columns don't hold equally often."""
+    signed = a.withColumn("n", F.lit(1)).unionByName(b.select(*a.columns).withColumn("n", F.lit(-1)))
+    return signed.groupBy(*a.columns).agg(F.sum("n").alias("n")).where("n <> 0").drop("n")
+
+
+def merge_new_days(spark: SparkSession, root: str, folder: str) -> MergedTables:
+    """Tables that start as the stored history and take in the fetched and the landed days."""
+    tables = MergedTables(spark, folder)
+    if not path_exists(spark, f"{folder}/raw_log"):
+        tables.merge(raw_history(spark, root).withColumn(SOURCE, F.lit("history")), ["history"])
+    fetched = accepted_snapshot_rows(spark, root).withColumn(SOURCE, F.lit("api"))
+    landed = landed_snapshot_rows(spark, root).withColumn(SOURCE, F.lit("landing"))
+    tables.merge(fetched.unionByName(landed), ["api", "landing"])
+    return tables
 
 
 def fact_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
     """The fact after merging the fetched and landed days into the history's fact."""
-    fact_path, _ = merge_fact(spark, root, new_work_dir(spark, "fact-merge"))
-    return spark.read.parquet(fact_path).select(*models.FACT_COLUMNS)
+    return merge_new_days(spark, root, new_work_dir(spark, "fact-merge")).fact()
 
 
 def upsert_dim_country(stored: DataFrame, arriving_staged: DataFrame) -> DataFrame:
@@ -290,14 +334,4 @@ def dim_country_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_incremental_update(spark: SparkSession, root: str) -> DataFrame:
     """Daily KPIs from the history, recomputed only for days whose fact rows changed."""
-    work = new_work_dir(spark, "kpi-update")
-    kpi_path = f"{work}/kpis"
-    fct0 = models.fact(models.stage(raw_history(spark, root)))
-    ensure_table(models.daily_kpis(fct0).withColumn("day", F.col("snapshot_date")), kpi_path, ["day"])
-    fact_path, changed = merge_fact(spark, root, work)
-    fct = spark.read.parquet(fact_path).select(*models.FACT_COLUMNS)
-    redo = models.daily_kpis(fct.join(changed, "date_id", "left_semi"))
-    staged = f"{work}/kpis_staged"
-    redo.withColumn("day", F.col("snapshot_date")).write.mode("overwrite").partitionBy("day").parquet(staged)
-    replace_partitions(spark.read.parquet(staged), kpi_path, ["day"])
-    return spark.read.parquet(kpi_path).select(*models.KPI_COLUMNS)
+    return merge_new_days(spark, root, new_work_dir(spark, "kpi-update")).kpis()

@@ -278,7 +278,7 @@ def population_change_log(spark: SparkSession, root: str) -> DataFrame:
         "country", "snapshot_date", "population", "previous_population", "previous_date")
 
 
-def area_state_asof(spark: SparkSession, root: str, as_of: dt.date | str = "2025-02-15") -> DataFrame:
+def area_state_asof(spark: SparkSession, root: str, as_of: dt.date | str = "1970-02-15") -> DataFrame:
     """Each area's latest known totals on or before ``as_of``."""
     as_of = F.lit(as_of).cast("date")
     stg = stg_covid_countries(spark, root).where(

@@ -146,8 +146,8 @@ SELECT * FROM p WHERE previous_population IS NOT NULL AND population <> previous
 
 AREA_STATE_ASOF_SQL = f"""WITH {STAGED_CTE}
 SELECT country, snapshot_date, cases, deaths, recovered, tests, population,
-  CAST(DATE '2025-02-15' - snapshot_date AS INTEGER) AS days_stale
-FROM stg WHERE country IS NOT NULL AND snapshot_date <= DATE '2025-02-15'
+  CAST(DATE '1970-02-15' - snapshot_date AS INTEGER) AS days_stale
+FROM stg WHERE country IS NOT NULL AND snapshot_date <= DATE '1970-02-15'
 QUALIFY row_number() OVER (PARTITION BY country ORDER BY snapshot_date DESC, cases DESC NULLS LAST,
   deaths DESC NULLS LAST, recovered DESC NULLS LAST, tests DESC NULLS LAST, population DESC NULLS LAST) = 1"""
 

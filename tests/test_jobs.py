@@ -28,15 +28,25 @@ def test_refresh_reports_checks_and_gates_marts(spark, sf_small):
     assert latest_version(spark, f"{work}/tables", "int_fct_covid_daily") is not None
 
 
-def test_fact_merge_equals_rebuild_and_rerun_changes_nothing(spark, sf_small):
-    work = new_work_dir(spark, "test-merge")
-    fact_path, _ = jobs.merge_fact(spark, sf_small, work)
-    want = models.fact(models.stage(refreshed_raw_rows(spark, sf_small)))
-    first = _bag(spark.read.parquet(fact_path).select(*models.FACT_COLUMNS))
-    assert first == _bag(want)
-    _, changed = jobs.merge_fact(spark, sf_small, work)
-    assert _bag(spark.read.parquet(fact_path).select(*models.FACT_COLUMNS)) == first
-    assert changed.count() == 0
+def test_merge_equals_rebuild_and_touches_only_what_changed(spark, sf_small):
+    folder = new_work_dir(spark, "test-merge")
+    tables = jobs.merge_new_days(spark, sf_small, folder)
+    raw = refreshed_raw_rows(spark, sf_small)
+    assert _bag(tables.fact()) == _bag(models.fact(models.stage(raw)))
+    tables.raw().withColumn("source", F.substring_index("load", "/", 1)).drop("load").write.parquet(f"{folder}/as_it_was")
+    stored = spark.read.parquet(f"{folder}/as_it_was")
+    landed = stored.where("source = 'landing'")
+    assert tables.merge(landed, ["landing"]).count() == 0
+    gone, day = (landed.where("country IS NOT NULL").agg(F.min(c)).first()[0] for c in ("country", "snapshot_date"))
+    fewer = landed.where((F.col("country") != gone) & (F.col("snapshot_date") != day))
+    touched = {r.country_id for r in tables.merge(fewer, ["landing"]).collect()}
+    lost = landed.select("country").exceptAll(fewer.select("country")).distinct()
+    assert touched == {r.country for r in lost.collect()}
+    left = stored.where("source <> 'landing'").unionByName(fewer)
+    want = models.fact(models.stage(left))
+    assert _bag(tables.fact()) == _bag(want)
+    assert _bag(tables.kpis()) == _bag(models.daily_kpis(want))
+    assert _bag(tables.raw().drop("load")) == _bag(left.drop("source"))
 
 
 def test_dimension_upsert_and_kpi_update_equal_rebuilds(spark, sf_small):
