@@ -27,19 +27,29 @@ _EXACT_BELOW = 1_000_000_000
 
 
 def _draw(rng: np.random.Generator, good: int, bad: int, n: int) -> int:
-    """How many of ``n`` rows drawn without return are among the ``good`` ones.
-
-    Beyond a thousand million rows the normal law of the same mean and variance
-    stands in; the limits that keep every count exact hold all the same.
-    """
+    """How many of ``n`` rows drawn without return are among the ``good`` ones."""
     if min(good, bad, n) == 0 or good + bad == n:
         return min(good, n)
-    total = good + bad
-    if total < _EXACT_BELOW:
+    if good + bad < _EXACT_BELOW:
         return int(rng.hypergeometric(good, bad, n))
-    mean = n * (good / total)
-    spread = (mean * (bad / total) * ((total - n) / (total - 1))) ** 0.5
-    return int(min(max(round(rng.normal(mean, spread)), n - bad, 0), good, n))
+    first, chances = _chances(good, bad, n)
+    reached = np.cumsum(chances)
+    return first + int(np.searchsorted(reached, rng.random() * reached[-1], side="right"))
+
+
+def _chances(good: int, bad: int, n: int) -> tuple[int, np.ndarray]:
+    """The hypergeometric law around its mode: a first count, and the chances of it and the next ones over the mode's.
+
+    Each follows from the one before by a ratio of whole numbers. Counts over
+    ten standard deviations away are less likely than a double can tell from 0.
+    """
+    total = good + bad
+    spread = (n * (good / total) * (bad / total) * ((total - n) / (total - 1))) ** 0.5
+    mode, reach = (n + 1) * (good + 1) // (total + 2), int(10 * spread) + 50
+    first, last = max(mode - reach, n - bad, 0), min(mode + reach, good, n)
+    k = np.arange(first, last, dtype=np.float64)
+    logs = np.concatenate([[0.0], np.cumsum(np.log((good - k) / (k + 1) * (n - k) / (bad - n + k + 1)))])
+    return first, np.exp(logs - logs.max())
 
 
 def _split(rng: np.random.Generator, room: np.ndarray, n: int) -> np.ndarray:

@@ -1,8 +1,10 @@
+import math
 import os
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from cumulus.llm import packing, sharding, token_counts
@@ -87,3 +89,18 @@ def test_matrix_rows_sum_to_the_blocks_and_follow_the_uniform_law():
         assert (matrix.sum(axis=0) == room).all() and (matrix.sum(axis=1) == rows).all()
     mean = np.mean([sharding.matrix_row(2, rows, room, seed) for seed in range(3000)], axis=0)
     assert np.allclose(mean, 7 * room / 16, atol=0.1)
+
+
+def test_draws_from_very_many_rows_follow_the_same_law(monkeypatch):
+    for good, bad, n in [(7, 5, 6), (40, 300, 25), (200, 3, 190), (1, 900, 450)]:
+        first, chances = sharding._chances(good, bad, n)
+        exact = [math.comb(good, k) * math.comb(bad, n - k) / math.comb(good + bad, n)
+                 for k in range(first, first + len(chances))]
+        assert sum(exact) == pytest.approx(1) and chances / chances.sum() == pytest.approx(exact)
+    rng = np.random.default_rng(1)
+    draws = np.array([sharding._draw(rng, 200_000, 10**13, 10**12) for _ in range(2000)])
+    assert abs(draws.mean() - 20_000) < 15 and 125 < draws.std() < 143
+    monkeypatch.setattr(sharding, "_EXACT_BELOW", 0)
+    rows, room = np.array([400, 0, 7, 93]), np.array([100, 250, 150])
+    sent = np.array([sharding.matrix_row(t, rows, room) for t in range(4)])
+    assert (sent.sum(axis=0) == room).all() and (sent.sum(axis=1) == rows).all()
