@@ -20,7 +20,7 @@ from cumulus.plans.warehouse import raw_history
 from cumulus.schemas import RAW_COLUMNS, RAW_SCHEMA
 from cumulus.session import new_work_dir
 from cumulus.sinks.tables import ensure_table, path_exists, publish, read_published, replace_partitions
-from cumulus.sinks.versions import BATCH, append_batch, current_rows
+from cumulus.sinks.versions import BATCH, append_batch, current_rows, next_batch
 from cumulus.sources.api_log import accepted_snapshot_rows
 from cumulus.sources.landing import landed_snapshot_rows
 
@@ -101,22 +101,39 @@ def read_landed_csv(spark: SparkSession, landing: str) -> DataFrame:
     return df.withColumn("country", F.when(F.col("country") == EMPTY, F.lit("")).otherwise(F.col("country")))
 
 
+def replace_days(rows: DataFrame, raw_path: str) -> None:
+    """Replace all stored rows of the days in ``rows`` in one step; all other days stay.
+
+    The rows are added beside the old ones and count from their days' entry in
+    the log on. A load that fails before it leaves every day as it was.
+    """
+    spark, log = rows.sparkSession, f"{raw_path}_days"
+    batch = next_batch(spark, log)
+    append_batch(rows.select(*RAW_COLUMNS), raw_path, batch, ("snapshot_date",))
+    written = spark.read.parquet(raw_path).where(F.col(BATCH) == batch)
+    append_batch(written.select("snapshot_date").distinct(), log, batch)
+
+
+def read_days(spark: SparkSession, raw_path: str) -> DataFrame:
+    """The current rows of a raw table kept by ``replace_days``."""
+    return current_rows(spark, raw_path, f"{raw_path}_days", "snapshot_date", BATCH, RAW_SCHEMA)
+
+
 def load_fetched_days(spark: SparkSession, root: str, raw_path: str, landing: str) -> DataFrame:
     """Fetch logs -> accepted rows -> dated CSVs -> day replacement in the raw table.
 
-    The daily raw table is partitioned by day only: loading a day replaces
-    every stored row of that day in one commit and keeps all other days.
-    Returns the stored row count of each loaded day, read back from the table.
+    The raw table starts as the stored history. Returns the stored row count of
+    each loaded day, read back from the table.
     """
-    ensure_table(raw_history(spark, root).select(*RAW_COLUMNS), raw_path, ["snapshot_date"])
+    if not path_exists(spark, f"{raw_path}_days"):
+        replace_days(raw_history(spark, root), raw_path)
     fetched = accepted_snapshot_rows(spark, root)
     land_daily_csv(fetched, landing)
     fetched_days = fetched.select(F.col("snapshot_date").alias("day")).distinct()
     day_rows = read_landed_csv(spark, landing).join(fetched_days, "day", "left_semi").select(*RAW_COLUMNS)
-    replace_partitions(day_rows, raw_path, ["snapshot_date"])
+    replace_days(day_rows, raw_path)
     days = day_rows.select("snapshot_date").distinct()
-    table = spark.read.parquet(raw_path)
-    return (table.join(days, "snapshot_date", "left_semi").groupBy("snapshot_date")
+    return (read_days(spark, raw_path).join(days, "snapshot_date", "left_semi").groupBy("snapshot_date")
             .agg(F.count(F.lit(1)).alias("rows_loaded")))
 
 
@@ -259,7 +276,7 @@ class MergedTables:
         touched area are computed anew, as a day also changes the next one's deltas.
         """
         path, log = f"{self.folder}/raw", f"{self.folder}/raw_log"
-        batch = 1 + (self.spark.read.parquet(log).agg(F.max(BATCH)).first()[0] if path_exists(self.spark, log) else 0)
+        batch = next_batch(self.spark, log)
         load = F.concat_ws("/", SOURCE, "snapshot_date").alias(LOAD)
         new, stored = self._staged(rows.select(*RAW_COLUMNS, load), f"{batch}-rows"), self.raw()
         old = stored.where(F.substring_index(LOAD, "/", 1).isin(sources))

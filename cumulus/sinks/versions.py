@@ -3,7 +3,7 @@
 A writer adds rows under a version of its own and then an entry in the log.
 Readers take the newest entry of each key. So what they see changes in one step,
 a writer that is stopped halfway changes nothing, and one that is repeated
-rewrites its own partitions. ``remove_replaced`` deletes what no reader sees.
+rewrites its own partitions.
 """
 
 from __future__ import annotations
@@ -17,6 +17,11 @@ from cumulus.sinks.tables import path_exists, replace_partitions
 BATCH = "batch_id"
 
 
+def next_batch(spark: SparkSession, log: str) -> int:
+    """The number after that of the last batch in a log."""
+    return 1 + spark.read.parquet(log).agg(F.max(BATCH)).first()[0] if path_exists(spark, log) else 0
+
+
 def append_batch(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
     """Writes a batch's own partitions; a repeated batch writes the same ones again."""
     replace_partitions(df.withColumn(BATCH, F.lit(batch_id)), path, [BATCH, *by])

@@ -3,6 +3,7 @@
 import collections
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from cumulus.plans import checks, jobs, models
@@ -59,17 +60,38 @@ def test_daily_load_replaces_days_and_is_idempotent(spark, sf_small):
     work = new_work_dir(spark, "test-daily")
     raw, landing = f"{work}/raw", f"{work}/landing"
     counts = jobs.load_fetched_days(spark, sf_small, raw, landing).collect()
-    table1 = _bag(spark.read.parquet(raw).select("snapshot_date", "country", "cases"))
+    table1 = _bag(jobs.read_days(spark, raw))
     jobs.load_fetched_days(spark, sf_small, raw, landing).collect()
-    assert _bag(spark.read.parquet(raw).select("snapshot_date", "country", "cases")) == table1
+    assert _bag(jobs.read_days(spark, raw)) == table1
     history_days = raw_history(spark, sf_small).groupBy("snapshot_date").count()
-    stored = spark.read.parquet(raw).groupBy("snapshot_date").count()
+    stored = jobs.read_days(spark, raw).groupBy("snapshot_date").count()
     assert _bag(stored.join(history_days.select("snapshot_date"), "snapshot_date", "left_semi")) == _bag(history_days)
     loaded = {r.snapshot_date: r.rows_loaded for r in counts}
     assert loaded and all(v > 0 for v in loaded.values())
     assert stored.where(F.col("snapshot_date").isin(list(loaded))).count() == len(loaded)
 
 
+def test_a_load_that_stops_halfway_leaves_the_old_day(spark, monkeypatch):
+    raw = f"{new_work_dir(spark, 'test-days')}/raw"
+    rows = lambda day, *names: spark.createDataFrame([(dt.date(2025, 1, day), n, *[None] * 15) for n in names], RAW_SCHEMA)
+    jobs.replace_days(rows(1, "a", "b").unionByName(rows(2, "c", "c", None)), raw)
+    before, append = _bag(jobs.read_days(spark, raw)), jobs.append_batch
+
+    def stop_at_log(df, path, *rest):
+        if path != raw:
+            raise OSError("stopped")
+        append(df, path, *rest)
+
+    monkeypatch.setattr(jobs, "append_batch", stop_at_log)
+    with pytest.raises(OSError):
+        jobs.replace_days(rows(1, "new", "other", "third"), raw)
+    assert _bag(jobs.read_days(spark, raw)) == before
+    monkeypatch.undo()
+    jobs.replace_days(rows(1, "new"), raw)
+    assert sorted((r.snapshot_date.day, r.country or "") for r in jobs.read_days(spark, raw).collect()) \
+        == [(1, "new"), (2, ""), (2, "c"), (2, "c")]
+
+
 def test_landed_csv_keeps_names_and_one_file_a_day(spark):
     names = ["Aa ", " Bb", "", None, 'C "c", d']
     days = [dt.date(2025, 3, 2), dt.date(2025, 3, 3)]
