@@ -66,11 +66,6 @@ def utc_date(ts) -> Column:
     return F.date_from_unix_date(days)
 
 
-def day_number(d) -> Column:
-    """Days since 1970-01-01 for a date column."""
-    return F.unix_date(_col(d))
-
-
 def iso_weekday(d) -> Column:
     """ISO weekday: Monday = 1 to Sunday = 7."""
     return (F.weekday(_col(d)) + 1).cast("int")

@@ -93,8 +93,3 @@ LANDED_CSV_SCHEMA = T.StructType([
     T.StructField("line_no", T.IntegerType()),
     T.StructField("line", T.StringType()),
 ])
-
-
-def raw_ddl_columns() -> str:
-    """The raw table's columns as a DDL column list."""
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_SCHEMA.fields)
