@@ -5,12 +5,14 @@ node of level n - 1. A node's key is its parent's number times the vocabulary
 plus its word, so the keys of a level rise, and they are stored by Elias and
 Fano's scheme: the lower 32 bits of each key as they are, the rest as a bit
 vector that points to where each upper part begins. A search for a successor
-then stays within one context. Probabilities and backoff weights are rounded to
-a byte each.
-
-Spark counts the n-grams level by level and its tasks encode ranges of each
-level. The ranges reach the executors as files, which the workers map into
-memory: processes of a machine share them, and only pages in use are loaded.
+then stays within one context, and how many children a node has, which sets its
+backoff weight, is the distance between two such searches. Probabilities are
+rounded to a byte each.
+
+Spark counts the n-grams level by level. One shuffle brings each range of a
+level to a task, which sums and encodes it into a file of the shared folder.
+Workers map these files into memory: processes of a machine share them, and only
+pages in use are loaded.
 """
 
 from __future__ import annotations
@@ -18,11 +20,11 @@ from __future__ import annotations
 import functools
 import os
 from collections.abc import Iterator
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.parquet as pq
 import xxhash
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,9 +34,6 @@ from cumulus.llm.joins import kept
 from cumulus.session import new_work_dir
 
 ORDER = 3
-#: Longer n-grams seen less often are left to their shorter parts. Most are seen once, and they carry
-#: much of what the model knows, so all are kept.
-MIN_COUNT = 1
 DISCOUNT = 0.75
 #: One part in so many, by the checksum of its id, is held out from training.
 FOLDS, HELD_OUT = 7, 2
@@ -42,8 +41,10 @@ FOLDS, HELD_OUT = 7, 2
 #: What ends a text; no word is like it, as it holds white space.
 END = b"\n"
 _LOW = np.uint64(0xFFFFFFFF)
+#: N-grams that a task gathers before it counts them.
 _CHUNK = 2_000_000
-_SEGMENT = "first bigint, last bigint, size bigint, data binary"
+#: Tokens whose n-grams form one range of a level.
+RANGE_TOKENS = 2_000_000
 _SELECT = np.array([[([k for k in range(8) if b >> k & 1] + [8] * 8)[n] for n in range(8)] for b in range(256)], dtype=np.uint8)
 
 
@@ -78,8 +79,8 @@ class EliasFano:
         place = word * 64 + at + _SELECT[value, np.minimum(rest, 7)]
         return np.where(upper <= 0, 0, np.minimum(place - nth, len(self.low)))
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The place of each key, or -1: a search among the keys with its upper part."""
+    def rank(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each of the rising ``keys``, how many stored ones are smaller, and whether it is stored itself."""
         upper = (keys >> 32) - self.first
         differs = np.diff(upper, prepend=0) != 0  # sorted keys come in runs with one upper part
         differs[:1] = True
@@ -100,7 +101,7 @@ class EliasFano:
             active = active[low[active] < high[active]]
         hit = low < end
         hit[hit] = self.low[low[hit]] == wanted[hit]
-        return np.where(hit, low, -1)
+        return low, hit
 
 
 def _to_code(p: np.ndarray) -> np.ndarray:
@@ -111,48 +112,61 @@ def _to_code(p: np.ndarray) -> np.ndarray:
 _FROM_CODE = 2.0 ** (-np.arange(256) / 8)
 
 
+def _segment(keys: np.ndarray, counts: np.ndarray | None, codes: np.ndarray) -> bytes:
+    """A range of a level as its file holds it. Counts take as many bytes as the largest needs."""
+    low, vector, zeros = EliasFano.encode(keys)
+    counts = np.empty(0, dtype=np.uint8) if counts is None else counts.astype(np.min_scalar_type(int(counts.max())))
+    about = np.array([keys[0], keys[-1], len(keys), len(vector), len(counts) and counts.itemsize], dtype="<i8")
+    return b"".join(x.tobytes() for x in (about, vector, zeros, low, counts, codes))
+
+
 class Level:
-    """One level of the trie as its segments: keys, exact counts and coded probabilities."""
-
-    def __init__(self, files: list[str]):
-        parts = sorted(_mapped(f) for f in files)
-        self.lasts = np.array([p[1] for p in parts], dtype=np.int64)
-        self.keys, self.counts, self.codes, self.starts, at = [], [], [], [], 0
-        for first, _, size, path in parts:
-            data = np.asarray(np.memmap(path, dtype=np.uint8, mode="r"))
-            cuts = data[:16].view("<i8")
-            low, vector, zeros, counts, codes = np.split(data[16:], np.cumsum(
-                [4 * size, 8 * cuts[0], 8 * cuts[0] + 8, 4 * size]))
+    """One level of the trie: the mapped files of its ranges with keys, exact counts and coded probabilities."""
+
+    def __init__(self, files: tuple[str, ...]):
+        paths = [f if os.path.isabs(f) else SparkFiles.get(f) for f in files]
+        maps = [np.asarray(np.memmap(p, dtype=np.uint8, mode="r")) for p in paths if os.path.getsize(p)]
+        self.keys, self.counts, self.codes, lasts, starts = [], [], [], [], [0]
+        for data in sorted(maps, key=lambda m: int(m[:8].view("<i8")[0])):
+            first, last, size, length, width = map(int, data[:40].view("<i8"))
+            vector, zeros, low, counts, codes, _ = np.split(
+                data[40:], np.cumsum([8 * length, 8 * length + 8, 4 * size, width * size, size]))
             self.keys.append(EliasFano(first, low.view("<u4"), vector.view("<u8"), zeros.view("<i8")))
-            self.counts.append(counts.view("<u4"))
+            self.counts.append(counts.view(f"<u{width or 1}"))
             self.codes.append(codes)
-            self.starts.append(at)
-            at += size
-        self.size = at
-        self.backoff: np.ndarray | None = None
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each key its node number, or -1, with the node's count and coded probability."""
-        node, count, code = np.full(len(keys), -1), np.zeros(len(keys), dtype=np.int64), np.full(len(keys), 255, dtype=np.uint8)
-        part = np.searchsorted(self.lasts, keys)
-        for k, own in enumerate(self.keys):
-            asked = np.flatnonzero(part == k)
-            at = own.find(keys[asked])
-            asked, at = asked[at >= 0], at[at >= 0]
-            node[asked], count[asked], code[asked] = at + self.starts[k], self.counts[k][at], self.codes[k][at]
-        return node, count, code
-
-
-def _mapped(name: str) -> tuple[int, int, int, str]:
-    """First and last key, size and local file of the segment in a file that Spark has sent."""
-    source = SparkFiles.get(name)
-    row = pq.read_table(source).to_pylist()[0]
-    path = f"{source}.map"
-    if not os.path.exists(path):
-        with open(own := f"{path}.{os.getpid()}", "wb") as out:
-            out.write(row["data"])
-        os.replace(own, path)
-    return row["first"], row["last"], row["size"], path
+            lasts.append(last)
+            starts.append(starts[-1] + size)
+        self.lasts, self.starts, self.size = np.array(lasts, dtype=np.int64), np.array(starts), starts[-1]
+
+    def _ranges(self, ends: np.ndarray, asked: np.ndarray, side: str) -> Iterator[tuple[int, slice]]:
+        """The ranges that rising numbers fall into, each with its slice of them."""
+        cuts = np.searchsorted(asked, ends, side=side)
+        for k, (start, stop) in enumerate(zip(np.r_[0, cuts[:-1]], cuts)):
+            if start < stop:
+                yield k, slice(start, stop)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each of the rising ``keys`` its node number, or -1, and its coded probability."""
+        node, code = np.full(len(keys), -1), np.full(len(keys), 255, dtype=np.uint8)
+        for k, own in self._ranges(self.lasts, keys, "right"):
+            at, hit = self.keys[k].rank(keys[own])
+            node[own] = np.where(hit, at + self.starts[k], -1)
+            code[own][hit] = self.codes[k][at[hit]]
+        return node, code
+
+    def rank(self, keys: np.ndarray) -> np.ndarray:
+        """How many of the level's keys are smaller than each of the rising ``keys``."""
+        out = np.full(len(keys), self.size)
+        for k, own in self._ranges(self.lasts, keys, "right"):
+            out[own] = self.keys[k].rank(keys[own])[0] + self.starts[k]
+        return out
+
+    def count(self, nodes: np.ndarray) -> np.ndarray:
+        """How often each of the rising ``nodes`` was seen; -1 stands for none."""
+        out = np.zeros(len(nodes), dtype=np.int64)
+        for k, own in self._ranges(self.starts[1:], nodes, "left"):
+            out[own] = np.where(nodes[own] < 0, 0, self.counts[k][np.maximum(nodes[own] - self.starts[k], 0)])
+        return out
 
 
 def word_keys(text: bytes | None) -> np.ndarray:
@@ -166,49 +180,60 @@ def word_keys(text: bytes | None) -> np.ndarray:
 class Trie:
     """The levels as far as they are built, as one worker sees them."""
 
-    def __init__(self, levels: tuple[tuple[str, ...], ...], weights: tuple[tuple[str, ...], ...]):
-        self.levels = [Level(list(files)) for files in levels]
-        for level, files in zip(self.levels, weights):
-            level.backoff = np.zeros(level.size, dtype=np.uint8)  # code 0: all is left to the shorter context
-            for file in files:
-                table = pq.read_table(SparkFiles.get(file))
-                level.backoff[table["node"].to_numpy()] = table["code"].to_numpy().astype(np.uint8)
+    def __init__(self, levels: tuple[tuple[str, ...], ...]):
+        self.levels = [Level(files) for files in levels]
         self.words = self.levels[0].size
+        self.end = int(self.levels[0].find(word_keys(b""))[0][0])
+
+    def contexts(self, nodes: np.ndarray, begins: np.ndarray, depth: int) -> np.ndarray:
+        """The node of level ``depth`` before each word, or -1. A text's first word follows another text's end."""
+        before = np.r_[-1, nodes[:-1]]
+        before[begins] = self.end if depth == 1 else -1
+        return before
 
-    def walk(self, keys: np.ndarray, begins: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each level, what is found for the n-gram that ends at each of ``keys``.
+    def walk(self, keys: np.ndarray, begins: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each level, the node and coded probability of the n-gram that ends at each of ``keys``.
 
-        ``begins`` marks the first word of each text; the end of another text is
-        its context. Equal n-grams are searched once.
+        ``begins`` marks the first word of each text. Equal n-grams are searched once.
         """
-        out, node = [], None
+        out, asked = [], keys
         for depth, level in enumerate(self.levels):
-            if depth == 0:
-                asked = keys
-            else:
-                before = np.r_[-1, node[:-1]]
-                if depth == 1:
-                    before[begins] = self.end
-                else:
-                    before[begins] = -1
-                known = (before >= 0) & (self.ids >= 0)
-                asked = np.where(known, before * self.words + self.ids, -1)
+            if depth:
+                before = self.contexts(out[-1][0], begins, depth)
+                asked = np.where((before >= 0) & (out[0][0] >= 0), before * self.words + out[0][0], -1)
             back, unique = pd.factorize(asked, sort=True)
-            found = level.find(unique)
-            if unique[0] < 0:
-                found[0][0], found[1][0], found[2][0] = -1, 0, 255
-            found = tuple(x[back] for x in found)
-            node = found[0]
-            if depth == 0:
-                self.ids = node
-                self.end = int(level.find(word_keys(b""))[0][0])
-            out.append(found)
+            out.append(tuple(x[back] for x in level.find(unique)))
         return out
 
+    def backoff(self, nodes: np.ndarray, depth: int) -> np.ndarray:
+        """What each node of level ``depth`` leaves to shorter contexts: what discounting took from its children."""
+        back, unique = pd.factorize(nodes, sort=True)
+        rank = self.levels[depth].rank
+        children = rank((unique + 1) * self.words) - rank(unique * self.words)
+        share = DISCOUNT * children / np.maximum(self.levels[depth - 1].count(unique), 1)
+        return np.where((unique < 0) | (children == 0), 1, share)[back]
+
 
 @functools.lru_cache(maxsize=1)
-def _trie(levels: tuple[tuple[str, ...], ...], weights: tuple[tuple[str, ...], ...]) -> Trie:
-    return Trie(levels, weights)
+def _trie(levels: tuple[tuple[str, ...], ...]) -> Trie:
+    return Trie(levels)
+
+
+@functools.lru_cache(maxsize=1)
+def _cuts(levels: tuple[tuple[str, ...], ...], tokens: int) -> np.ndarray:
+    """Keys that cut the next level into ranges whose n-grams cover about ``tokens`` tokens each.
+
+    A node's children cover as many tokens as the node; those of a frequent one are cut by their words.
+    """
+    trie, before, cuts = _trie(levels), 0, []
+    for start, counts in zip(trie.levels[-1].starts, trie.levels[-1].counts):
+        ends = before + np.cumsum(counts, dtype=np.int64)
+        marks = np.arange(before // tokens + 1, ends[-1] // tokens + 1) * tokens
+        at = np.searchsorted(ends, marks)
+        share = 1 - (ends[at] - marks) / counts[at]
+        cuts.append((start + at) * trie.words + (share * trie.words).astype(np.int64))
+        before = int(ends[-1])
+    return np.concatenate(cuts)
 
 
 def _texts(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -225,116 +250,123 @@ def _texts(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.
                 first, size = at, 0
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """64-bit numbers with their first bytes together, then their second ones: the upper, mostly zero, compress well."""
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _numbers(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, dtype=np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
+def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in rising order with the sums of their counts."""
+    keys, counts = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[first], np.add.reduceat(counts, first)
+
+
 class NgramModel:
-    """The files of a trained trie and the totals of its training data."""
+    """The files of a trained trie and the totals of its training data. Every n-gram is kept."""
 
-    def __init__(self, docs: DataFrame, text: str = "text", order: int = ORDER, min_count: int = MIN_COUNT):
+    def __init__(self, docs: DataFrame, text: str = "text", order: int = ORDER, range_tokens: int = RANGE_TOKENS):
+        self.range_tokens = range_tokens
         self.docs = docs.select(F.col(text).alias("text"))
         self.folder = new_work_dir(docs.sparkSession, "ngrams")
         self.levels: tuple[tuple[str, ...], ...] = ()
-        self.weights: tuple[tuple[str, ...], ...] = ()
-        for depth in range(order):
-            grams = kept(self._count(1 if depth == 0 else min_count))
-            if depth == 0:
-                total = grams.agg(F.sum("n").alias("tokens"), F.count("*").alias("words")).first()
-                self.tokens, self.words = total.tokens or 0, total.words
-            elif grams.isEmpty():
-                break
-            if not self.words:
-                break
-            weights = self._encode_weights(grams) if depth else None
-            self.levels += (self._encode_level(grams),)
-            self.weights += (weights,) if depth else ()
-
-    def _send(self, df: DataFrame, name: str) -> tuple[str, ...]:
-        """Writes ``df`` to the shared folder and has each executor fetch the files."""
-        spark, path = df.sparkSession, f"{self.folder}/{name}"
-        df.write.parquet(path)
-        files = spark.read.parquet(path).inputFiles()
-        for file in files:
-            spark.sparkContext.addFile(file)
-        return tuple(sorted(os.path.basename(f) for f in files))
-
-    def _count(self, least: int) -> DataFrame:
-        """Keys of the next level's nodes with their counts of ``least`` or more.
-
-        An n-gram is no more frequent than its first or its last words, so those
-        with a rarer part are left out before anything is shuffled.
-        """
-        levels, weights = self.levels, self.weights
-
+        words = kept(self._words())
+        total = words.agg(F.sum("n").alias("tokens"), F.count("*").alias("words")).first()
+        self.tokens, self.words = total.tokens or 0, total.words
+        if self.words:
+            self._add_level(words.repartitionByRange(self.words // range_tokens + 1, "key"), order)
+            while len(self.levels) < order:
+                self._add_level(self._longer(), order)
+
+    def _words(self) -> DataFrame:
+        """``key`` and ``n`` of every word."""
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            waiting, size = [], 0
+            for keys, n in _counted(keys for _, keys, _ in _texts(batches, 0)):
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["key", "n"])
+
+        return self.docs.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+
+    def _longer(self) -> DataFrame:
+        """Keys of the next level's nodes with their counts in blocks, each range of keys in one partition."""
+        levels, size = self.levels, self.range_tokens
+
+        def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             for _, keys, begins in _texts(batches, 0):
-                if levels:
-                    trie = _trie(levels, weights)
-                    node, seen, _ = trie.walk(keys, begins)[-1]
-                    common = seen >= least
-                    before = np.r_[-1, np.where(common, node, -1)[:-1]]
-                    before[begins] = trie.end if len(levels) == 1 else -1
-                    keys = (before * trie.words + trie.ids)[common & (before >= 0)]
-                waiting.append(keys)
-                size += len(keys)
-                if size > _CHUNK:
-                    yield _counted(waiting)
-                    waiting, size = [], 0
-            if size:
-                yield _counted(waiting)
-
-        # Tasks have combined their own counts, so combining once more before the shuffle would gain nothing.
-        return self.docs.mapInArrow(count, "key bigint, n bigint").repartition("key").groupBy("key") \
-            .agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-
-    def _encode_level(self, grams: DataFrame) -> tuple[str, ...]:
-        levels, weights, tokens = self.levels, self.weights, self.tokens
+                trie = _trie(levels)
+                if trie.levels[-1].size * trie.words >= 2**63:
+                    raise OverflowError("the n-grams of this order are too many to number them in 63 bits")
+                found = trie.walk(keys, begins)
+                before = trie.contexts(found[-1][0], begins, len(levels))
+                yield (before * trie.words + found[0][0])[before >= 0]
 
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches if b.num_rows]
-            if not parts:
-                return
-            keys, n = (np.concatenate(x) for x in zip(*parts))
-            context = _parent_counts(_trie(levels, weights), keys) if levels else tokens
-            low, vector, zeros = EliasFano.encode(keys)
-            data = b"".join(x.tobytes() for x in (np.array([len(vector), 0], dtype="<i8"), low, vector, zeros,
-                                                  np.minimum(n, 2**32 - 1).astype("<u4"), _to_code((n - DISCOUNT) / context)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([int(x)], pa.int64()) for x in (keys[0], keys[-1], len(keys))] + [pa.array([data], pa.binary())],
-                names=["first", "last", "size", "data"])
-
-        ranges = grams.repartitionByRange("key").sortWithinPartitions("key")
-        return self._send(ranges.mapInArrow(encode, _SEGMENT), f"level{len(levels) + 1}")
-
-    def _encode_weights(self, grams: DataFrame) -> tuple[str, ...]:
-        """What each node of the last level leaves to shorter contexts: all that its children here don't take."""
-        levels, weights, words = self.levels, self.weights, self.words
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for keys, n in _counted(grams(batches)):
+                ends = np.r_[np.searchsorted(keys, _cuts(levels, size)), len(keys)]
+                blocks = [(k, a, b) for k, (a, b) in enumerate(zip(np.r_[0, ends[:-1]], ends)) if a < b]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([k for k, _, _ in blocks], pa.int32()),
+                     pa.array([_planes(np.diff(keys[a:b], prepend=0)) for _, a, b in blocks], pa.binary()),
+                     pa.array([_planes(n[a:b]) for _, a, b in blocks], pa.binary())], names=["range", "steps", "n"])
+
+        return self.docs.mapInArrow(count, "range int, steps binary, n binary") \
+            .repartitionById(self.tokens // size + 1, F.col("range")).select("steps", "n")
+
+    def _add_level(self, grams: DataFrame, order: int) -> None:
+        """Sums and encodes each partition of ``grams``, and has the workers map the files."""
+        levels, tokens = self.levels, self.tokens
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            keys, counts = [], []
             for batch in batches:
-                nodes, taken = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-                left = 1 - taken / _parent_counts(_trie(levels, weights), nodes * words)
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_to_code(left).astype(np.int32))], names=["node", "code"])
-
-        taken = grams.groupBy(F.expr(f"key div {words}").alias("node")).agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
-        return self._send(taken.mapInArrow(encode, "node bigint, code int"), f"weights{len(levels)}")
+                if levels:
+                    keys += [np.cumsum(_numbers(x.as_py())) for x in batch.column(0)]
+                    counts += [_numbers(x.as_py()) for x in batch.column(1)]
+                elif batch.num_rows:
+                    keys.append(batch.column(0).to_numpy())
+                    counts.append(batch.column(1).to_numpy())
+            if keys:
+                keys, n = _summed(keys, counts)
+                seen = _trie(levels).levels[-1].count(keys // _trie(levels).words) if levels else tokens
+                data = _segment(keys, n if len(levels) + 1 < order else None, _to_code((n - DISCOUNT) / seen))
+                yield pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], names=["data"])
+
+        spark, path = grams.sparkSession, f"{self.folder}/level{len(levels) + 1}"
+        # The text format writes bytes as they are, so that a file can be mapped.
+        grams.mapInArrow(encode, "data binary").select(F.col("data").cast("string")) \
+            .write.option("compression", "none").text(path)
+        files = []
+        for file in spark.read.text(path).inputFiles():
+            if urlparse(file).scheme == "file":  # a mounted folder, which all machines share
+                files.append(unquote(urlparse(file).path))
+            else:
+                spark.sparkContext.addFile(file)
+                files.append(os.path.basename(file))
+        self.levels += (tuple(files),)
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """``docs`` with n_tokens, n_known, base_score and score of each whole text.
 
         A text's tokens are its words and one end. ``n_known`` counts those seen
         in training, ``base_score`` is their log10 probability by counts plus
-        one, ``score`` that by the model. A null text is an empty one. Columns
-        of ``docs`` with these names are replaced.
+        one, ``score`` that by the model. A null text is an empty one; repeated
+        rows get equal scores; no rows give no rows. After training on no rows no
+        word is known and each score is 0. Columns of ``docs`` with these names
+        are replaced.
         """
         new = ["n_tokens", "n_known", "base_score", "score"]
         docs = docs.drop(*new)
-        levels, weights, tokens, words, at = self.levels, self.weights, self.tokens, self.words, docs.columns.index(text)
+        levels, tokens, words, at = self.levels, self.tokens, self.words, docs.columns.index(text)
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows, keys, begins in _texts(batches, at):
                 if levels:
-                    trie = _trie(levels, weights)
-                    found = trie.walk(keys, begins)
-                    counts, p = found[0][1], _probabilities(trie, found, begins, tokens)
+                    counts, p = _probabilities(_trie(levels), keys, begins, tokens)
                 else:
                     counts, p = np.zeros(len(keys)), np.ones(len(keys))
                 base = np.log10((counts + 1) / (tokens + words + 1))
@@ -346,36 +378,31 @@ class NgramModel:
         return docs.mapInArrow(score, f"{fields}, n_tokens bigint, n_known bigint, base_score double, score double")
 
 
-def _counted(keys: list[np.ndarray]) -> pa.RecordBatch:
-    unique, n = np.unique(np.concatenate(keys), return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(unique), pa.array(n)], names=["key", "n"])
-
-
-def _parent_counts(trie: Trie, keys: np.ndarray) -> np.ndarray:
-    """How often the context of each of the next level's ``keys`` was seen."""
-    level, parents = trie.levels[-1], keys // trie.words
-    part = np.searchsorted(level.starts, parents, side="right") - 1
-    out = np.empty(len(keys))
-    for k, counts in enumerate(level.counts):
-        own = part == k
-        out[own] = counts[parents[own] - level.starts[k]]
-    return out
+def _counted(parts: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct keys in rising order and their counts, for about ``_CHUNK`` keys at a time."""
+    waiting, size = [], 0
+    for keys in parts:
+        waiting.append(keys)
+        size += len(keys)
+        if size > _CHUNK:
+            yield np.unique(np.concatenate(waiting), return_counts=True)
+            waiting, size = [], 0
+    if size:
+        yield np.unique(np.concatenate(waiting), return_counts=True)
 
 
-def _probabilities(trie: Trie, found: list, begins: np.ndarray, tokens: int) -> np.ndarray:
-    """Each word's probability after the words before it, mixed from the longest context down.
+def _probabilities(trie: Trie, keys: np.ndarray, begins: np.ndarray, tokens: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's count, and its probability after the words before it, mixed from the longest context down.
 
     Words not seen in training are one class, with what discounting takes from the others.
     """
-    p = np.where(found[0][0] >= 0, _FROM_CODE[found[0][2]], DISCOUNT * trie.words / tokens)
+    found = trie.walk(keys, begins)
+    back, unique = pd.factorize(found[0][0], sort=True)
+    p = np.where(found[0][0] >= 0, _FROM_CODE[found[0][1]], DISCOUNT * trie.words / tokens)
     for depth in range(1, len(found)):
-        before = np.r_[-1, found[depth - 1][0][:-1]]
-        before[begins] = trie.end if depth == 1 else -1
-        known = before >= 0
-        left = np.ones(len(p))
-        left[known] = _FROM_CODE[trie.levels[depth - 1].backoff[before[known]]]
-        p = left * p + np.where(found[depth][0] >= 0, _FROM_CODE[found[depth][2]], 0)
-    return p
+        before = trie.contexts(found[depth - 1][0], begins, depth)
+        p = trie.backoff(before, depth) * p + np.where(found[depth][0] >= 0, _FROM_CODE[found[depth][1]], 0)
+    return trie.levels[0].count(unique)[back], p
 
 
 def held_out(doc_id: Column) -> Column:

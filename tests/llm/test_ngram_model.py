@@ -15,7 +15,10 @@ def test_search_equals_a_sorted_list():
         coded = ngram_model.EliasFano(int(keys[0]), *ngram_model.EliasFano.encode(keys))
         asked = np.concatenate([keys, rng.integers(0, high, 5000), keys + 1, [0, 2**62]])
         at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
-        assert (coded.find(asked) == np.where(keys[at] == asked, at, -1)).all()
+        order = np.argsort(asked)
+        rank, hit = coded.rank(asked[order])
+        assert (rank == np.searchsorted(keys, asked[order])).all()
+        assert (hit == (keys[at] == asked)[order]).all()
 
 
 @pytest.fixture(scope="module")
@@ -70,11 +73,46 @@ def test_ngrams_seen_once_count(spark):
 
 def model_end(model, spark, text):
     """log10 of the probability that ``text`` ends after its last word, from the same model."""
-    levels, weights, tokens = model.levels, model.weights, model.tokens
-    trie = ngram_model._trie(levels, weights)
     keys = ngram_model.word_keys(text.encode())
-    begins = np.array([0])
-    return float(np.log10(ngram_model._probabilities(trie, trie.walk(keys, begins), begins, tokens)[-1]))
+    return float(np.log10(ngram_model._probabilities(ngram_model._trie(model.levels), keys, np.array([0]), model.tokens)[1][-1]))
+
+
+def test_counts_beyond_32_bits_are_kept(tmp_path):
+    keys, counts = np.array([3, 2**40, 2**54]), np.array([5, 2**35 + 1, 2**32])
+    (tmp_path / "part").write_bytes(ngram_model._segment(keys, counts, np.zeros(3, dtype=np.uint8)) + b"\n")
+    level = ngram_model.Level((str(tmp_path / "part"),))
+    assert level.count(np.array([-1, 0, 1, 2])).tolist() == [0, *counts.tolist()]
+
+
+def _plain_score(texts, asked):
+    """log10 probability of ``asked`` by absolute discounting on the n-grams of ``texts``, without rounding."""
+    tokens = lambda text: [w.lower() for w in (text or "").split()] + ["\n"]
+    grams = [Counter() for _ in range(3)]
+    for text in texts:
+        for n in range(3):
+            padded = (["\n"] if n else []) + tokens(text)
+            grams[n].update(tuple(padded[i:i + n + 1]) for i in range(len(padded) - n))
+    total, out = sum(grams[0].values()), 0
+    padded = ["\n"] + tokens(asked)
+    for i in range(1, len(padded)):
+        p = (grams[0][(padded[i],)] - 0.75) / total if (padded[i],) in grams[0] else 0.75 * len(grams[0]) / total
+        for n in (1, 2):
+            context = tuple(padded[i - n:i]) if i >= n else None
+            children = [c for g, c in grams[n].items() if g[:-1] == context]
+            if children:
+                p = 0.75 * len(children) / sum(children) * p + max(grams[n][context + (padded[i],)] - 0.75, 0) / sum(children)
+        out += math.log10(p)
+    return out
+
+
+@pytest.mark.parametrize("tokens", [50, 2_000_000])
+def test_scores_equal_a_plain_trigram_model(corpus, tokens):
+    train = corpus.where("doc_id < 60")
+    texts = [r.text for r in train.collect()]
+    model = ngram_model.NgramModel(train, range_tokens=tokens)
+    assert (len(model.levels[2]) > 5) == (tokens == 50)
+    for r in model.score(corpus.where("doc_id between 50 and 70 or doc_id between 400 and 403")).collect():
+        assert r.score == pytest.approx(_plain_score(texts, r.text), abs=0.04 * r.n_tokens)
 
 
 def test_no_training_text(corpus):
