@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import functools
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from urllib.parse import unquote, urlparse
 
 import numpy as np
@@ -145,14 +145,13 @@ class Level:
             if start < stop:
                 yield k, slice(start, stop)
 
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each of the rising ``keys`` its node number, or -1, and its coded probability."""
-        node, code = np.full(len(keys), -1), np.full(len(keys), 255, dtype=np.uint8)
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """For each of the rising ``keys`` its node number, or -1."""
+        node = np.full(len(keys), -1)
         for k, own in self._ranges(self.lasts, keys, "right"):
             at, hit = self.keys[k].rank(keys[own])
             node[own] = np.where(hit, at + self.starts[k], -1)
-            code[own][hit] = self.codes[k][at[hit]]
-        return node, code
+        return node
 
     def rank(self, keys: np.ndarray) -> np.ndarray:
         """How many of the level's keys are smaller than each of the rising ``keys``."""
@@ -162,10 +161,17 @@ class Level:
         return out
 
     def count(self, nodes: np.ndarray) -> np.ndarray:
-        """How often each of the rising ``nodes`` was seen; -1 stands for none."""
-        out = np.zeros(len(nodes), dtype=np.int64)
+        """How often each of the rising ``nodes`` was seen."""
+        out = np.empty(len(nodes), dtype=np.int64)
         for k, own in self._ranges(self.starts[1:], nodes, "left"):
-            out[own] = np.where(nodes[own] < 0, 0, self.counts[k][np.maximum(nodes[own] - self.starts[k], 0)])
+            out[own] = self.counts[k][nodes[own] - self.starts[k]]
+        return out
+
+    def probability(self, nodes: np.ndarray) -> np.ndarray:
+        """The discounted probability of each of the rising ``nodes`` after its context."""
+        out = np.empty(len(nodes))
+        for k, own in self._ranges(self.starts[1:], nodes, "left"):
+            out[own] = _FROM_CODE[self.codes[k][nodes[own] - self.starts[k]]]
         return out
 
 
@@ -183,7 +189,7 @@ class Trie:
     def __init__(self, levels: tuple[tuple[str, ...], ...]):
         self.levels = [Level(files) for files in levels]
         self.words = self.levels[0].size
-        self.end = int(self.levels[0].find(word_keys(b""))[0][0])
+        self.end = int(self.levels[0].find(word_keys(b""))[0])
 
     def contexts(self, nodes: np.ndarray, begins: np.ndarray, depth: int) -> np.ndarray:
         """The node of level ``depth`` before each word, or -1. A text's first word follows another text's end."""
@@ -191,10 +197,12 @@ class Trie:
         before[begins] = self.end if depth == 1 else -1
         return before
 
-    def walk(self, keys: np.ndarray, begins: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each level, the node and coded probability of the n-gram that ends at each of ``keys``.
+    def walk(self, keys: np.ndarray, begins: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each level, the node of the n-gram that ends at each of ``keys``, or -1.
 
-        ``begins`` marks the first word of each text. Equal n-grams are searched once.
+        ``begins`` marks the first word of each text. Equal n-grams are searched
+        once: after the nodes come each word's place among the distinct n-grams,
+        and the nodes of these, which rise but for those not found.
         """
         out, asked = [], keys
         for depth, level in enumerate(self.levels):
@@ -202,16 +210,18 @@ class Trie:
                 before = self.contexts(out[-1][0], begins, depth)
                 asked = np.where((before >= 0) & (out[0][0] >= 0), before * self.words + out[0][0], -1)
             back, unique = pd.factorize(asked, sort=True)
-            out.append(tuple(x[back] for x in level.find(unique)))
+            nodes = level.find(unique)
+            out.append((nodes[back], back, nodes))
         return out
 
     def backoff(self, nodes: np.ndarray, depth: int) -> np.ndarray:
-        """What each node of level ``depth`` leaves to shorter contexts: what discounting took from its children."""
-        back, unique = pd.factorize(nodes, sort=True)
-        rank = self.levels[depth].rank
-        children = rank((unique + 1) * self.words) - rank(unique * self.words)
-        share = DISCOUNT * children / np.maximum(self.levels[depth - 1].count(unique), 1)
-        return np.where((unique < 0) | (children == 0), 1, share)[back]
+        """What each of the rising ``nodes`` of level ``depth`` leaves to shorter contexts.
+
+        That is what discounting took from its children, or all if it has none.
+        """
+        bounds = self.levels[depth].rank((nodes[:, None] + np.array([0, 1])).ravel() * self.words)
+        children = bounds[1::2] - bounds[::2]
+        return np.where(children, DISCOUNT * children / self.levels[depth - 1].count(nodes), 1)
 
 
 @functools.lru_cache(maxsize=1)
@@ -396,13 +406,20 @@ def _probabilities(trie: Trie, keys: np.ndarray, begins: np.ndarray, tokens: int
 
     Words not seen in training are one class, with what discounting takes from the others.
     """
+    def each(values: Callable[[np.ndarray], np.ndarray], depth: int, missing: float) -> np.ndarray:
+        """The values of each word's node, in the type of ``missing``, which stands for those not found."""
+        _, back, nodes = found[depth]
+        out = np.full(len(nodes), missing)
+        out[nodes >= 0] = values(nodes[nodes >= 0])
+        return out[back]
+
     found = trie.walk(keys, begins)
-    back, unique = pd.factorize(found[0][0], sort=True)
-    p = np.where(found[0][0] >= 0, _FROM_CODE[found[0][1]], DISCOUNT * trie.words / tokens)
+    p = each(trie.levels[0].probability, 0, DISCOUNT * trie.words / tokens)
     for depth in range(1, len(found)):
-        before = trie.contexts(found[depth - 1][0], begins, depth)
-        p = trie.backoff(before, depth) * p + np.where(found[depth][0] >= 0, _FROM_CODE[found[depth][1]], 0)
-    return trie.levels[0].count(unique)[back], p
+        left = np.r_[1, each(lambda nodes: trie.backoff(nodes, depth), depth - 1, 1.0)[:-1]]
+        left[begins] = trie.backoff(np.array([trie.end]), 1)[0] if depth == 1 else 1
+        p = left * p + each(trie.levels[depth].probability, depth, 0.0)
+    return each(trie.levels[0].count, 0, 0), p
 
 
 def held_out(doc_id: Column) -> Column:

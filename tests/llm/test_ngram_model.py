@@ -81,7 +81,7 @@ def test_counts_beyond_32_bits_are_kept(tmp_path):
     keys, counts = np.array([3, 2**40, 2**54]), np.array([5, 2**35 + 1, 2**32])
     (tmp_path / "part").write_bytes(ngram_model._segment(keys, counts, np.zeros(3, dtype=np.uint8)) + b"\n")
     level = ngram_model.Level((str(tmp_path / "part"),))
-    assert level.count(np.array([-1, 0, 1, 2])).tolist() == [0, *counts.tolist()]
+    assert level.count(np.arange(3)).tolist() == counts.tolist()
 
 
 def _plain_score(texts, asked):
