@@ -58,17 +58,19 @@ CANDIDATES = {
     "mean14": lambda y, h: np.full(len(h), _mean_last(y, 14)),
     "median14": lambda y, h: np.full(len(h), _median_last(y, 14)),
     "mean28": lambda y, h: np.full(len(h), _mean_last(y, 28)),
+    "mean_all": lambda y, h: np.full(len(h), _mean_last(y, len(y))),
+    "median_all": lambda y, h: np.full(len(h), _median_last(y, len(y))),
     "trend14": lambda y, h: _trend_last(y, 14, h),
 }
 
 
 def forecast_series(days: np.ndarray, values: np.ndarray, horizons: np.ndarray,
-                    backtests: int = 4, step: int = 7, switch_ratio: float = 0.4) -> np.ndarray:
+                    step: int = 7, switch_ratio: float = 0.4) -> np.ndarray:
     """Forecast ``values`` (one per row, day numbers ``days``) at ``horizons`` days ahead.
 
     The default predictor is the mean of the last seven rows. Rolling-origin
     backtests on the series itself score every candidate on the ``step``
-    rows after several earlier cut-off points; another candidate replaces
+    rows after each earlier cut-off point, back to the first seven rows; another candidate replaces
     the default only when its mean absolute error is below ``switch_ratio``
     times the default's, since on noisy series frequent switching costs
     more than it gains. Forecasts are clipped at zero.
@@ -76,10 +78,7 @@ def forecast_series(days: np.ndarray, values: np.ndarray, horizons: np.ndarray,
     y = np.asarray(values, dtype=float)
     d = np.asarray(days, dtype=float)
     errors = {name: [] for name in CANDIDATES}
-    for b in range(1, backtests + 1):
-        cut = len(y) - b * step
-        if cut < 7:
-            break
+    for cut in range(len(y) - step, 6, -step):
         hist, fut, fut_days = y[:cut], y[cut:cut + step], d[cut:cut + step]
         ok = ~np.isnan(fut)
         if not ok.any():

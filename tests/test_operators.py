@@ -93,3 +93,15 @@ def test_isotonic_fit_equals_min_max_formula():
     for _ in range(200):
         y = rnd.integers(-5, 6, size=rnd.integers(1, 12)).astype(float)
         assert np.allclose(isotonic_fit(y), _isotonic_brute(y))
+
+
+def test_forecast_scores_the_whole_history():
+    from cumulus.operators.series_models import CANDIDATES, forecast_series
+    cuts = set()
+    plain = CANDIDATES["mean_all"]
+    CANDIDATES["mean_all"] = lambda y, h: cuts.add(len(y)) or plain(y, h)
+    try:
+        out = forecast_series(np.arange(100), np.full(100, 3.0), np.arange(1, 8))
+    finally:
+        CANDIDATES["mean_all"] = plain
+    assert cuts == set(range(93, 6, -7)) and (out == 3).all()
