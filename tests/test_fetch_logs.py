@@ -3,6 +3,7 @@
 import pytest
 
 from cumulus.plans import fetch_reports, fetch_reports_sql, landing_reports_sql, landing_reports
+from cumulus.sources.api_log import accepted_snapshot_rows
 from tests.compare import assert_same
 
 CASES = [
@@ -39,3 +40,8 @@ def test_heavy_polled_keys_thresholds(spark, odd_root):
             assert k not in got
     for k, est in got.items():
         assert abs(est - exact[k]) <= 0.001 * n
+
+
+def test_snapshot_rows_are_not_shuffled_to_remove_copies(spark, sf_small):
+    plan = accepted_snapshot_rows(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(run_id" in plan and "hashpartitioning(response_id" not in plan
