@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm.joins import kept, small_side
+from cumulus.operators.joins import kept, small_side
 
 WINDOW_WORDS = 10
 #: Words are runs of letters, digits and all characters beyond ASCII.

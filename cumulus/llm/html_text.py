@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm.joins import small_side
+from cumulus.operators.joins import small_side
 
 #: Words of the shortest passage that counts as repeated.
 REPEAT_WORDS = 6

@@ -30,7 +30,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm.joins import kept
+from cumulus.operators.joins import kept
 from cumulus.session import new_work_dir
 
 ORDER = 3

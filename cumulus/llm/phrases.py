@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cumulus.llm.joins import kept
+from cumulus.operators.joins import kept
 
 LONGEST, MIN_COUNT, COVERED_PERCENT, PHRASES = 4, 30, 80, 2000
 NO_LANGUAGE = "und"

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm.joins import kept, small_side
+from cumulus.operators.joins import kept, small_side
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3

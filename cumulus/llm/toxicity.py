@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from cumulus.llm.joins import kept
+from cumulus.operators.joins import kept
 
 #: Labelled rows that the model may be fitted on, and word stems that may vote.
 MAX_LABELLED, MAX_STEMS = 40_000, 300

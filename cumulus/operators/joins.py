@@ -17,10 +17,14 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df``, which is cheap to compute, marked for broadcast only if it has at most ``max_rows`` rows."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` computed once, marked for broadcast only if it has at most ``max_rows`` rows.
 
     A larger one is joined as Spark sees fit, by a shuffle of both sides.
     """
-    df = kept(df)
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    return if_small(kept(df), max_rows)

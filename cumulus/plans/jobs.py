@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
+from cumulus.operators.joins import if_small
 from cumulus.operators.quality import CHECK_REPORT_SCHEMA
 from cumulus.operators.windows import latest_per_key, null_safe_on
 from cumulus.plans import checks, models
@@ -20,7 +21,7 @@ from cumulus.plans.warehouse import raw_history
 from cumulus.schemas import RAW_COLUMNS, RAW_SCHEMA
 from cumulus.session import new_work_dir
 from cumulus.sinks.tables import ensure_table, path_exists, publish, read_published, replace_partitions
-from cumulus.sinks.versions import BATCH, append_batch, current_rows, next_batch
+from cumulus.sinks.versions import BATCH, append_batch, current_rows, next_batch, write_batch
 from cumulus.sources.api_log import accepted_snapshot_rows
 from cumulus.sources.landing import landed_snapshot_rows
 
@@ -274,37 +275,48 @@ class MergedTables:
         Stored rows and new ones are compared, so unchanged input touches nothing,
         and an area or day that is no longer there leaves all tables. All facts of a
         touched area are computed anew, as a day also changes the next one's deltas.
+        Rows are written once, into their tables; only those that the logs name count.
         """
         path, log = f"{self.folder}/raw", f"{self.folder}/raw_log"
         batch = next_batch(self.spark, log)
         load = F.concat_ws("/", SOURCE, "snapshot_date").alias(LOAD)
-        new, stored = self._staged(rows.select(*RAW_COLUMNS, load), f"{batch}-rows"), self.raw()
+        # Tables are read after the batch is written, as this replaces files of an attempt that came to nothing.
+        new = write_batch(rows.select(*RAW_COLUMNS, load), path, batch)
+        stored = self.raw()
         old = stored.where(F.substring_index(LOAD, "/", 1).isin(sources))
-        changes = self._staged(_differing(new, old).select(LOAD, F.col("country").alias("country_id")).distinct(), f"{batch}-changes")
-        areas = changes.select("country_id").distinct()
-        if changes.isEmpty():
+        loads = if_small(self._staged(_differing(new, old, LOAD), f"{batch}-loads"))
+        changed = new.join(loads, LOAD, "left_semi").select(*new.columns)
+        replaced = old.join(loads, LOAD, "left_semi").select(*new.columns)
+        areas = self._staged(_differing(changed, replaced, "country").withColumnRenamed("country", "country_id"), f"{batch}-areas")
+        if loads.isEmpty():
             return areas
-        loads = changes.select(LOAD).distinct()
-        changed = new.join(loads, LOAD, "left_semi").select(*RAW_COLUMNS, LOAD)
-        after = stored.join(loads, LOAD, "left_anti").select(*changed.columns).unionByName(changed)
-        touched = after.join(areas, after["country"].eqNullSafe(areas["country_id"]), "left_semi")
-        facts, before = self._staged(models.fact(models.stage(touched)), f"{batch}-facts"), self.fact()
-        own = null_safe_on(before, areas, ["country_id"])
-        days = self._staged(_differing(facts, before.join(areas, own, "left_semi")).select("date_id").distinct(), f"{batch}-days")
-        current = before.join(areas, own, "left_anti").unionByName(facts)
+        few = if_small(areas)
+        after = models.stage(stored.join(loads, LOAD, "left_anti").select(*new.columns).unionByName(changed))
+        touched = after.join(few, after["country"].eqNullSafe(few["country_id"]), "left_semi")
+        facts = write_batch(models.fact(touched), f"{self.folder}/fact", batch)
+        before = self.fact()
+        own = null_safe_on(before, few, ["country_id"])
+        days = if_small(self._staged(_differing(facts, before.join(few, own, "left_semi"), "date_id"), f"{batch}-days"))
+        current = before.join(few, own, "left_anti").unionByName(facts)
         append_batch(models.daily_kpis(current.join(days, "date_id", "left_semi")), f"{self.folder}/kpis", batch)
-        append_batch(facts, f"{self.folder}/fact", batch)
-        append_batch(changed, path, batch)
         append_batch(days.withColumnRenamed("date_id", "snapshot_date"), f"{self.folder}/kpis_log", batch)
         append_batch(areas, f"{self.folder}/fact_log", batch)
         append_batch(loads, log, batch)
         return areas
 
 
-def _differing(a: DataFrame, b: DataFrame) -> DataFrame:
-    """The rows that two tables of the same columns don't hold equally often."""
-    signed = a.withColumn("n", F.lit(1)).unionByName(b.select(*a.columns).withColumn("n", F.lit(-1)))
-    return signed.groupBy(*a.columns).agg(F.sum("n").alias("n")).where("n <> 0").drop("n")
+def _differing(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` for which two tables of the same columns don't hold each row equally often.
+
+    Each row stands for 128 bits of hashes, added for one table and taken off for
+    the other, so only sums for each key are shuffled and not the rows.
+    """
+    both = a.withColumn("sign", F.lit(1)).unionByName(b.select(*a.columns).withColumn("sign", F.lit(-1)))
+    # Hashing passes over nulls, so where they stand is hashed too.
+    nulls = F.concat(*(F.col(c).isNull().cast("int").cast("string") for c in a.columns))
+    sums = [F.sum(F.col("sign") * F.xxhash64(F.lit(seed), nulls, *a.columns).cast("decimal(20,0)")).alias(f"s{seed}")
+            for seed in (1, 2)]
+    return both.groupBy(key).agg(*sums).where("s1 <> 0 OR s2 <> 0").select(key)
 
 
 def merge_new_days(spark: SparkSession, root: str, folder: str) -> MergedTables:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cumulus.operators.joins import if_small
 from cumulus.sinks.tables import path_exists, replace_partitions
 
 BATCH = "batch_id"
@@ -27,6 +28,16 @@ def append_batch(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] =
     replace_partitions(df.withColumn(BATCH, F.lit(batch_id)), path, [BATCH, *by])
 
 
+def write_batch(df: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Writes all of a batch's rows where they are computed, without a shuffle, and returns them as read back.
+
+    A repeated batch replaces what an earlier attempt left.
+    """
+    folder = f"{path}/{BATCH}={batch_id}"
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def newest(log: DataFrame, key: str, version: str) -> DataFrame:
     """The newest version of each key."""
     return log.groupBy(key).agg(F.max(version).alias(version))
@@ -49,6 +60,6 @@ def current_rows(spark: SparkSession, rows: str, log: str, key: str, version: st
     if not path_exists(spark, log):
         return spark.createDataFrame([], schema)
     entries = spark.read.parquet(log)
-    latest = newest(entries if before is None else entries.where(F.col(BATCH) < before), key, version)
+    latest = if_small(newest(entries if before is None else entries.where(F.col(BATCH) < before), key, version))
     table = spark.read.parquet(rows)
     return table.join(latest, same(table, latest, key, version), "left_semi").select(*schema.names)
