@@ -2,6 +2,7 @@
 
 import collections
 import datetime as dt
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +51,22 @@ def test_merge_equals_rebuild_and_touches_only_what_changed(spark, sf_small):
     assert _bag(tables.raw().drop("load")) == _bag(left.drop("source"))
 
 
+def test_merge_writes_each_row_once(spark, sf_small):
+    """Beside the tables themselves, a merge writes only the keys of what changed."""
+    folder = new_work_dir(spark, "test-merge-once")
+    tables = jobs.merge_new_days(spark, sf_small, folder)
+    staged = [spark.read.parquet(str(p)).columns for p in pathlib.Path(folder.removeprefix("file:"), "staged").iterdir()]
+    assert staged and all(len(columns) == 1 for columns in staged)
+    assert spark.read.parquet(f"{folder}/raw").count() == tables.raw().count()
+
+
+def test_moved_nulls_and_repeated_rows_differ(spark):
+    rows = lambda *r: spark.createDataFrame(r, "k string, a int, b int")
+    was = rows(("same", 1, None), ("same", 2, 2), ("null moved", 5, None), ("again", 1, 1), (None, 1, 1))
+    now = rows(("same", 2, 2), ("same", 1, None), ("null moved", None, 5), ("again", 1, 1), ("again", 1, 1))
+    assert {r.k for r in jobs._differing(now, was, "k").collect()} == {"null moved", "again", None}
+
+
 def test_dimension_upsert_and_kpi_update_equal_rebuilds(spark, sf_small):
     stg = models.stage(refreshed_raw_rows(spark, sf_small))
     assert _bag(jobs.dim_country_upsert(spark, sf_small)) == _bag(models.dim_country(stg))
