@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cumulus.operators.joins import if_small, small_side
 from cumulus.operators.text import normal_key
 from cumulus.plans import models
 from cumulus.plans.jobs import publish_models
@@ -35,7 +36,7 @@ def area_names(raw: DataFrame) -> DataFrame:
 
 def named_rows(raw: DataFrame, names: DataFrame) -> DataFrame:
     """The raw rows under their areas' names; rows without a name stay without."""
-    areas = names.select(F.col("country").alias("spelling"), "area")
+    areas = if_small(names.select(F.col("country").alias("spelling"), "area"))
     return raw.join(areas, raw["country"] == areas["spelling"], "left").select(
         "snapshot_date", F.col("area").alias("country"), *MEASURE_COLUMNS)
 
@@ -43,18 +44,26 @@ def named_rows(raw: DataFrame, names: DataFrame) -> DataFrame:
 def one_row_a_day(named: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The usable rows, and those set aside with their ``reason``.
 
-    Repeated rows count once. Two different rows for an area and day show in the
-    least and the greatest of them, so no group of rows is ever held in one place.
+    A row that is the only one of its area and day is usable as it stands, so only
+    the others are grouped. Of these, repeated rows count once. Two different rows
+    for an area and day show in the least and the greatest of them, so no group of
+    rows is ever held in one place.
     """
+    rows = named.where(F.col("country").isNotNull())
+    shared = small_side(rows.groupBy("snapshot_date", "country").agg(F.count("*").alias("n")).where("n > 1")
+                        .select(F.col("snapshot_date").alias("day"), F.col("country").alias("area")))
+    among = rows["snapshot_date"].eqNullSafe(shared["day"]) & (rows["country"] == shared["area"])
     values = F.struct(*MEASURE_COLUMNS)
-    days = named.where(F.col("country").isNotNull()).groupBy("snapshot_date", "country").agg(
+    grouped = rows.join(shared, among, "left_semi")
+    days = grouped.groupBy("snapshot_date", "country").agg(
         F.min(values).alias("least"), F.max(values).alias("greatest"))
-    usable = days.where(F.col("least").eqNullSafe(F.col("greatest"))).select("snapshot_date", "country", "least.*")
+    once = days.where(F.col("least").eqNullSafe(F.col("greatest"))).select("snapshot_date", "country", "least.*")
     torn = days.where(~F.col("least").eqNullSafe(F.col("greatest"))).select("snapshot_date", "country")
-    several = named.join(torn, ["snapshot_date", "country"], "left_semi").select(*RAW_COLUMNS).distinct()
+    usable = rows.join(shared, among, "left_anti").select(*RAW_COLUMNS).unionByName(once.select(*RAW_COLUMNS))
+    several = grouped.join(torn, ["snapshot_date", "country"], "left_semi").select(*RAW_COLUMNS).distinct()
     nameless = named.where(F.col("country").isNull()).select(*RAW_COLUMNS)
     aside = nameless.withColumn("reason", F.lit(NO_NAME)).unionByName(several.withColumn("reason", F.lit(SEVERAL_ROWS)))
-    return usable.select(*RAW_COLUMNS), aside
+    return usable, aside
 
 
 def publish_clean_warehouse(raw: DataFrame, tables: str) -> DataFrame:

@@ -80,3 +80,11 @@ def test_failed_checks_leave_the_marts_as_they_were(spark):
     report = clean_publish.publish_models(models.stage(bad), tables)
     assert report.where("NOT passed").count() == 1 and None not in before
     assert [latest_version(spark, tables, m) for m in MARTS] == before
+
+
+def test_single_rows_are_not_grouped(spark):
+    rows = [_row(d, f"area{a}", a) for d in range(1, 9) for a in range(5)]
+    usable, aside = clean_publish.one_row_a_day(spark.createDataFrame([*rows, rows[0], _row(1, "area1", 7)], RAW_SCHEMA))
+    assert _bag(usable) == collections.Counter(r for r in rows if r[:2] != rows[1][:2]) and aside.count() == 2
+    plan = usable._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan and "SortMergeJoin" not in plan
