@@ -35,20 +35,19 @@ def _whole(x: Column) -> Column:
 def lag_correlations(changes: DataFrame, max_lag: int = MAX_LAG, min_days: int = MIN_DAYS) -> DataFrame:
     """Pearson's ``correlation`` of new cases on a day and new deaths ``lag_days`` later, with the ``days`` behind it.
 
-    Days are cut into blocks of ``max_lag + 1``, so that each day meets the deaths
-    of its own block and the next in one equi-join. The sums of products are
-    exact; lags with fewer than ``min_days`` days or a constant side are left out.
+    Each day looks ahead in its area's own series, so the pairs of days are made
+    and summed where the series lies. The sums of products are exact; lags with
+    fewer than ``min_days`` days or a constant side are left out.
     """
-    block = F.floor(F.col("day") / (max_lag + 1))
-    cases = changes.where("new_cases IS NOT NULL").select("country_id", "day", "new_cases", block.alias("block"))
-    deaths = changes.where("new_deaths IS NOT NULL").select(
-        "country_id", F.col("day").alias("later"), "new_deaths", F.explode(F.array(block, block - 1)).alias("block"))
+    ahead = Window.partitionBy("country_id").orderBy("day").rangeBetween(0, max_lag)
+    deaths = F.when(F.col("new_deaths").isNotNull(), F.struct(F.col("day").alias("later"), "new_deaths"))
+    pairs = changes.withColumn("ahead", F.collect_list(deaths).over(ahead)).where("new_cases IS NOT NULL") \
+        .select("country_id", "day", "new_cases", F.explode("ahead").alias("d")).select("*", "d.*")
     lag = F.col("later") - F.col("day")
     x, y = _whole(F.col("new_cases")), _whole(F.col("new_deaths"))
-    sums = cases.join(deaths, ["country_id", "block"]).where(lag.between(0, max_lag)) \
-        .groupBy("country_id", lag.alias("lag_days")).agg(
-            F.count("*").alias("days"), F.sum(x).alias("x"), F.sum(y).alias("y"),
-            F.sum(x * y).alias("xy"), F.sum(x * x).alias("xx"), F.sum(y * y).alias("yy"))
+    sums = pairs.groupBy("country_id", lag.alias("lag_days")).agg(
+        F.count("*").alias("days"), F.sum(x).alias("x"), F.sum(y).alias("y"),
+        F.sum(x * y).alias("xy"), F.sum(x * x).alias("xx"), F.sum(y * y).alias("yy"))
     n = F.col("days").cast("decimal(10,0)")
     about = lambda product, a, b: n * F.col(product) - F.col(a).cast(INTEGER) * F.col(b).cast(INTEGER)
     spread = sums.where(F.col("days") >= min_days).select(
@@ -60,8 +59,8 @@ def lag_correlations(changes: DataFrame, max_lag: int = MAX_LAG, min_days: int =
 
 def best_lags(correlations: DataFrame) -> DataFrame:
     """Each area's lag of greatest correlation; of those equal to within 1e-9, the smallest."""
-    best = correlations.groupBy("country_id").agg(F.max("correlation").alias("best"))
-    tied = correlations.join(best, "country_id").where(F.col("correlation") >= F.col("best") - TIE)
+    best = F.max("correlation").over(Window.partitionBy("country_id"))
+    tied = correlations.withColumn("best", best).where(F.col("correlation") >= F.col("best") - TIE)
     first = latest_per_key(tied.withColumn("o", -F.col("lag_days")), ["country_id"], "o", ["correlation", "days"])
     return first.select("country_id", (-F.col("o")).cast("int").alias("lag_days"), "correlation", "days")
 

@@ -9,6 +9,7 @@ import pytest
 
 from cumulus.plans import lags, models, payloads
 from cumulus.plans.landing_reports import refreshed_raw_rows
+from cumulus.plans.warehouse import raw_history
 from cumulus.schemas import API_RESPONSES_SCHEMA, REQUIRED_FIELDS
 
 
@@ -87,3 +88,11 @@ def test_lags_equal_plain_correlations(spark):
 
 def test_lags_of_the_stored_tables(spark, sf_small):
     _check(models.stage(refreshed_raw_rows(spark, sf_small)))
+
+
+def test_lags_need_no_join(spark, sf_small):
+    """Days meet later days inside their area's series; rows are not copied and shuffled to meet."""
+    stg = models.stage(raw_history(spark, sf_small))
+    found = lags.best_lags(lags.lag_correlations(lags.calendar_changes(stg)))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" in plan and "Join" not in plan
