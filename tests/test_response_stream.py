@@ -68,3 +68,15 @@ def test_a_repeated_batch_changes_nothing(spark):
         for _ in range(2):
             rs.merge_rows(spark.createDataFrame([(r,) for r in rows], "row string"), number, paths)
     assert [int(r.cases) for r in rs.published_rows(spark, paths).collect()] == [3]
+
+
+def test_incomplete_runs_wait_and_a_repeated_batch_releases_the_same(spark):
+    paths = rs.ResponsePaths(new_work_dir(spark, "test-release"))
+    # Run 1 is complete with the third batch, run 2 with the first, and run 3 never got what it asked for.
+    batches = [[(1, 1, 2, "a"), (2, 1, 1, "x"), (3, 0, 1, "no")], [(1, 1, 2, "a")], [(1, 2, 2, "b"), (2, 1, 1, "y")], []]
+    for number, (rows, want) in enumerate(zip(batches, ["x", "", "aby", ""])):
+        for _ in range(2):
+            answers = spark.createDataFrame(rows, "run_id long, place long, wanted long, row string")
+            released = rs.release(answers, number, paths)
+            assert "Pandas" not in released._jdf.queryExecution().toString()  # a call for each run would take most of the time
+            assert "".join(sorted({r.row for r in released.collect()})) == want
