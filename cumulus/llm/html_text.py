@@ -1,13 +1,13 @@
 """The main text of web pages, without what a host repeats around it.
 
-A host prints the same menus, notices and footers on its pages. Passages of words
-outside a page's marked article that are found on distinct pages of its host are
-boilerplate, and blocks covered by them go. In a table, every passage as long as
-the shortest repeat of interest is grouped by its words, so equal ones meet
-however large the host is; for pages in memory, a suffix array brings them side
-by side. Markup settles the rest: it protects the article, whose text may well
-be copied elsewhere, and names the menus and notices of pages that have no
-sibling to compare with.
+A host prints the same menus, notices and footers on its pages. A suffix array of
+all words of its pages brings equal passages side by side. Those that stand
+outside the marked article of distinct pages are boilerplate, and blocks covered
+by them go, unless a marked article of the host holds the passage too: then it is
+a text that was copied. In a table, each task sorts the suffixes of its own pages,
+and equal beginnings of all tasks are then merged, however large the host is.
+Markup settles the rest: it protects the article, and names the menus and notices
+of pages that have no sibling to compare with.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ from cumulus.operators.joins import small_side
 REPEAT_WORDS = 6
 #: Share of a block's words in repeated passages from which it is boilerplate.
 COVERED_SHARE = 0.5
+#: Words whose suffixes a task sorts at once.
+SORTED_WORDS = 500_000
 
 ARTICLE, OPEN, LABELLED = "article", "open", "labelled"
 
@@ -162,39 +166,67 @@ def suffix_ranks(stream: np.ndarray, depth: int) -> np.ndarray:
     return rank
 
 
-def repeated_words(pages: list[list[str]], depth: int = REPEAT_WORDS) -> list[np.ndarray]:
+def text_hashes(texts: list[str]) -> np.ndarray:
+    """64-bit hashes of texts, the same in every task."""
+    return pd.util.hash_array(np.array(texts, dtype=object), categorize=False)
+
+
+class WordStream:
+    """The words of some pages as numbers in one ``stream``, where each page's end is a number of its own.
+
+    ``page`` and ``at`` say of each item which page it is on and where there, and ``names`` has the numbered words.
+    """
+
+    def __init__(self, pages: pa.ListArray):
+        self.lengths = pc.list_value_length(pages).to_numpy(zero_copy_only=False).astype(np.int64)
+        self.page = np.repeat(np.arange(len(pages)), self.lengths + 1)
+        self.at = np.arange(len(self.page)) - np.repeat(np.cumsum(self.lengths + 1) - self.lengths - 1, self.lengths + 1)
+        words = pages.flatten().dictionary_encode()
+        self.names = words.dictionary
+        self.stream = -1 - self.page
+        self.stream[self.at < self.lengths[self.page]] = words.indices.to_numpy()
+
+    def sorted_suffixes(self, hosts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """The suffix array, and where its runs of suffixes with equal host and first ``depth`` words start."""
+        host = np.unique(hosts, return_inverse=True)[1][self.page]
+        rank = suffix_ranks(self.stream, depth) * len(hosts) + host
+        order = np.argsort(rank)
+        return order, np.flatnonzero(np.diff(rank[order], prepend=-1))
+
+    def passages(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where ``depth`` words of a page follow, and a 64-bit hash of those words, for each item of the stream."""
+        hashes = np.append(text_hashes(self.names.to_pylist()), np.uint64(0))
+        word = np.append(hashes[np.maximum(self.stream, -1)], np.zeros(depth, dtype=np.uint64))
+        passage = np.zeros(len(self.stream), dtype=np.uint64)
+        for k in range(depth):
+            passage = passage * np.uint64(0x9E3779B97F4A7C15) + word[k:k + len(passage)]
+        return self.at + depth <= self.lengths[self.page], passage.view(np.int64)
+
+
+def repeated_words(pages: list[list[str]], depth: int = REPEAT_WORDS, articles: list[list[str]] | None = None) -> list[np.ndarray]:
     """For each page, which of its words lie in passages of ``depth`` words or more that a distinct page has too.
 
-    Pages with equal words are one page in this.
+    Pages with equal words are one page in this. Passages that ``articles`` hold don't count.
     """
-    ids: dict[str, int] = {}
-    same: dict[tuple[int, ...], int] = {}
-    streams, owners = [], []
-    for words in pages:
-        stream = [ids.setdefault(w, len(ids)) for w in words]
-        owners.append(same.setdefault(tuple(stream), len(same)))
-        streams.append(stream)
-    ends = -1 - np.arange(len(pages))  # no passage runs across a page's end
-    stream = np.concatenate([np.array([*s, e], dtype=np.int64) for s, e in zip(streams, ends)])
-    lengths = np.array([len(s) + 1 for s in streams])
-    owner = np.repeat(np.array(owners), lengths)
-    rank = suffix_ranks(stream, depth)
-    order = np.lexsort((owner, rank))  # the suffix array; equal passages lie side by side, by page
-    starts = np.flatnonzero(np.r_[True, rank[order][1:] != rank[order][:-1]])
-    last = np.r_[starts[1:], len(order)] - 1
-    shared = np.zeros(len(stream), dtype=bool)
-    shared[order] = np.repeat(owner[order[starts]] != owner[order[last]], last - starts + 1)
-    steps = np.zeros(len(stream) + depth + 1, dtype=np.int64)
-    hits = np.flatnonzero(shared)
+    texts = [*pages, *(articles or [])]
+    words = WordStream(pa.array(texts, pa.list_(pa.string())))
+    same: dict[tuple[str, ...], int] = {}
+    order, starts = words.sorted_suffixes(np.zeros(len(texts)), depth)
+    owner = np.array([same.setdefault(tuple(text), len(same)) for text in texts])[words.page[order]]
+    template = (np.minimum.reduceat(owner, starts) < np.maximum.reduceat(owner, starts)) \
+        & (np.maximum.reduceat(words.page[order], starts) < len(pages))
+    hits = order[np.repeat(template, np.diff(starts, append=len(order)))]
+    steps = np.zeros(len(order) + depth + 1, dtype=np.int64)
     np.add.at(steps, hits, 1)
     np.add.at(steps, hits + depth, -1)
-    covered = np.cumsum(steps)[:len(stream)] > 0
-    return [c[:-1] for c in np.split(covered, np.cumsum(lengths)[:-1])]
+    covered = np.cumsum(steps)[:len(order)] > 0
+    return [c[:-1] for c in np.split(covered, np.cumsum(words.lengths + 1)[:-1])][:len(pages)]
 
 
-def words_around(blocks: list[tuple[str, str]]) -> str:
-    """The words of a page's blocks outside its article, with one space between them."""
-    return " ".join(text for text, zone in blocks if zone != ARTICLE)
+def page_words(blocks: list[tuple[str, str]]) -> tuple[str, str]:
+    """All words of a page, with one space between them: those around its article, and those of the article."""
+    return (" ".join(text for text, zone in blocks if zone != ARTICLE),
+            " ".join(text for text, zone in blocks if zone == ARTICLE))
 
 
 def main_text(blocks: list[tuple[str, str]], repeated: np.ndarray) -> str:
@@ -214,32 +246,72 @@ def main_text(blocks: list[tuple[str, str]], repeated: np.ndarray) -> str:
 def main_texts(pages: list[str | None]) -> list[tuple[str, int]]:
     """For all pages of a host, in memory: the main text, and how many words were found to be boilerplate by repetition."""
     parsed = [page_blocks(p or "") for p in pages]
-    covered = repeated_words([words_around(blocks).split() for blocks in parsed]) if pages else []
+    around, articles = ([text.split() for text in texts] for texts in zip(*map(page_words, parsed))) if pages else ([], [])
+    covered = repeated_words(around, articles=articles) if pages else []
     return [(main_text(blocks, repeated), int(repeated.sum())) for blocks, repeated in zip(parsed, covered)]
 
 
+def _word_streams(batches: Iterator[pa.RecordBatch],
+                  in_article: bool) -> Iterator[tuple[np.ndarray, np.ndarray, list[str], WordStream]]:
+    """Hosts, hashes, texts and words of pages, in or around their articles, in parts of about ``SORTED_WORDS`` words."""
+    def stream() -> tuple[np.ndarray, np.ndarray, list[str], WordStream]:
+        return np.array(hosts), np.array(hashes), texts, WordStream(pc.split_pattern(pa.array(texts, pa.string()), " "))
+
+    hosts, hashes, texts, size = [], [], [], 0
+    for batch in batches:
+        for host, page_hash, page in zip(*batch.columns):
+            text = page_words(page_blocks(page.as_py() or ""))[in_article]
+            hosts.append(host.as_py())
+            hashes.append(page_hash.as_py())
+            texts.append(text)
+            size += text.count(" ") + 1
+            if size >= SORTED_WORDS:
+                yield stream()
+                hosts, hashes, texts, size = [], [], [], 0
+    if hosts:
+        yield stream()
+
+
+def _sorted_passages(hosted: DataFrame, in_article: bool) -> DataFrame:
+    """``_host``, ``_passage``, ``least`` and ``most``: passages in or around the articles, and the range of pages with each.
+
+    Every task sorts the suffixes of its pages and gives each passage once, so a
+    passage can come from several tasks.
+    """
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hosts, _, texts, words in _word_streams(batches, in_article):
+            order, starts = words.sorted_suffixes(hosts, REPEAT_WORDS)
+            pages, first = text_hashes(texts).view(np.int64)[words.page[order]], order[starts]
+            whole, passage = words.passages(REPEAT_WORDS)
+            columns = (hosts[words.page[first]], passage[first],
+                       np.minimum.reduceat(pages, starts), np.maximum.reduceat(pages, starts))
+            yield pa.RecordBatch.from_arrays([pa.array(c[whole[first]]) for c in columns],
+                                             names=["_host", "_passage", "least", "most"])
+
+    return hosted.select("_host", "_hash", "_page").mapInArrow(sort, "_host bigint, _passage bigint, least bigint, most bigint")
+
+
 def _repeated_runs(hosted: DataFrame) -> DataFrame:
-    """``_host``, ``_hash``, ``_begins`` and ``_ends``: where repeated passages begin on each distinct page, as runs.
+    """``_host``, ``_hash``, ``_begins`` and ``_ends``: where repeated passages begin around a distinct page's article, as runs.
 
-    Every passage from the first of a run to its last is on a page of the host with other words too.
+    Every passage from the first of a run to its last is on a page of the host with
+    other words too, and in no article of the host.
     """
-    def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = [words_around(page_blocks(p.as_py() or "")) for p in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(words, pa.string())],
-                                             names=["_host", "_hash", "_around"])
-
-    words = hosted.select("_host", "_hash", "_page").mapInArrow(around, "_host string, _hash bigint, _around string") \
-        .distinct().select("_host", "_hash", F.xxhash64("_around").alias("_words"),
-                           F.transform(F.split("_around", " "), lambda w: F.xxhash64(w)).alias("_hashes"))
-    hashes = F.col("_hashes")
-    passages = F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - (REPEAT_WORDS - 1), F.lit(0))),
-                           lambda h, i: F.xxhash64(h, *(F.get(hashes, i + k) for k in range(1, REPEAT_WORDS))))
-    found = words.select("_host", "_hash", "_words", F.posexplode(passages).alias("_at", "_passage"))
-    shared = small_side(found.groupBy("_host", "_passage").agg(F.min("_words").alias("least"), F.max("_words").alias("most"))
-                        .where("least < most").select("_host", "_passage"))
-    starts = found.join(shared, ["_host", "_passage"], "left_semi").groupBy("_host", "_hash") \
-        .agg(F.sort_array(F.collect_list("_at")).alias("_starts"))
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hosts, hashes, _, words in _word_streams(batches, False):
+            whole, passage = words.passages(REPEAT_WORDS)
+            columns = hosts[words.page], hashes[words.page], words.at, passage
+            yield pa.RecordBatch.from_arrays([pa.array(c[whole]) for c in columns], names=["_host", "_hash", "_at", "_passage"])
+
+    key = ["_host", "_passage"]
+    around = _sorted_passages(hosted, False).groupBy(*key).agg(F.min("least").alias("least"), F.max("most").alias("most"))
+    repeated = small_side(around.where("least < most").select(*key))
+    copied = _sorted_passages(hosted, True).join(repeated, key, "left_semi").select(*key).distinct()
+    shared = small_side(repeated.join(copied, key, "left_anti"))
+    found = hosted.select("_host", "_hash", "_page") \
+        .mapInArrow(places, "_host bigint, _hash bigint, _at bigint, _passage bigint")
+    starts = found.join(shared, key, "left_semi").groupBy("_host", "_hash") \
+        .agg(F.sort_array(F.collect_set("_at")).alias("_starts"))
     apart = lambda step: F.filter("_starts", lambda s, i: F.coalesce(F.get("_starts", i + step) != s + step, F.lit(True)))
     return starts.select("_host", "_hash", apart(-1).alias("_begins"), apart(1).alias("_ends"))
 
@@ -250,7 +322,8 @@ def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html") ->
     ``text`` has the page's blocks in order, one a line. Where a page marks its
     article, that is all of it but the furniture inside; otherwise it is every
     block that neither repeats on the host nor is marked as furniture.
-    ``repeated_words`` counts words outside the article that the host repeats.
+    ``repeated_words`` counts words outside the article that the host repeats and
+    that no article of the host holds.
     A null or empty page has an empty text, rows without ``url`` form one host,
     repeated rows get equal texts, and no rows give no rows. Columns of
     ``pages`` that are named like the new ones are replaced.
@@ -262,7 +335,7 @@ def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html") ->
     own = [f"_c{i}" for i in range(len(names))]
     host = F.coalesce(F.lower(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)), F.lit(""))
     hosted = pages.select(*[F.col(f"`{c}`").alias(a) for c, a in zip(names, own)],
-                          F.col(page).alias("_page"), host.alias("_host"), F.xxhash64(page).alias("_hash"))
+                          F.col(page).alias("_page"), F.xxhash64(host).alias("_host"), F.xxhash64(page).alias("_hash"))
     joined = hosted.join(_repeated_runs(hosted), ["_host", "_hash"], "left").select(*own, "_page", "_begins", "_ends")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -270,7 +343,7 @@ def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html") ->
             texts, counts = [], []
             for html_page, begins, ends in zip(*batch.columns[-3:]):
                 blocks = page_blocks(html_page.as_py() or "")
-                repeated = np.zeros(len(words_around(blocks).split()), dtype=bool)
+                repeated = np.zeros(len(page_words(blocks)[0].split()), dtype=bool)
                 for begin, end in zip(begins.as_py() or (), ends.as_py() or ()):
                     repeated[begin:end + REPEAT_WORDS] = True
                 texts.append(main_text(blocks, repeated))

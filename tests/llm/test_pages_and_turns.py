@@ -54,6 +54,21 @@ def test_unmarked_pages_lose_what_their_host_repeats():
     assert html_text.main_texts([pages[0], pages[0]])[0][0].startswith(banner)
 
 
+def test_copied_articles_are_no_boilerplate(spark):
+    rng = random.Random(3)
+    fresh = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    story, banner = fresh(30), fresh(8)
+    pages = [f"<body><p>{story}</p><p>{banner}</p><p>{fresh(9)}</p></body>" for _ in range(3)]
+    pages.append(f"<article><p>{fresh(4)}</p><p>{story}</p></article><p>{banner}</p>")
+    rows = [(i, f"http://{host}.org/", p) for host in "ab" for i, p in enumerate(pages[:4 if host == "a" else 3])]
+    want = html_text.main_texts(pages) + html_text.main_texts(pages[:3])
+    assert [story in text for text, _ in want] == [True] * 4 + [False] * 3
+    assert not any(banner in text for text, _ in want)
+    found = html_text.extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string").repartition(5))
+    assert sorted((r.url, r.page_id, r.text, r.repeated_words) for r in found.collect()) == [
+        (url, i, *w) for (i, url, _), w in zip(rows, want)]
+
+
 def test_repeats_equal_a_plain_search():
     rng = random.Random(4)
     pages = [[rng.choice("abc") for _ in range(rng.randrange(0, 40))] for _ in range(12)]
